@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.schema import TableSchema, conform
-from eventide.session import run_suffix
+from eventide.session import run_suffix, shared_root
 from eventide.sources.tables import TableRef
 
 CREATE_IF_NEEDED = "if_needed"
@@ -42,12 +42,21 @@ def ensure_dataset(spark: SparkSession, ref: TableRef) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ref.database}`")
 
 
+def table_location(spark: SparkSession, ref: TableRef) -> str:
+    """Where a table created by this library keeps its files: under the shared
+    root, so a table outlives the session that made it even when the catalog
+    does not, and a later session finds the same rows again."""
+    return f"{shared_root(spark)}/warehouse/{ref.database}/{ref.table}"
+
+
 def create_table(spark: SparkSession, ref: TableRef, schema: TableSchema, partitioned_by: list[str] | None = None) -> None:
-    """Create an empty Parquet table with the declared columns."""
+    """Create an empty Parquet table with the declared columns (or register
+    the table again over files an earlier session left at its location)."""
     ensure_dataset(spark, ref)
     columns = ", ".join(f"`{f.name}` {f.spark_type.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ref.name} ({columns}) USING parquet{parts}")
+    location = table_location(spark, ref)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {ref.name} ({columns}) USING parquet{parts} LOCATION '{location}'")
 
 
 def write_table(
@@ -81,3 +90,11 @@ def write_table(
         ordered.write.insertInto(ref.name, overwrite=(write == WRITE_TRUNCATE))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging.name}")
+
+
+def insert_select(spark: SparkSession, ref: TableRef, select_sql: str) -> None:
+    """Insert the rows of one SELECT into an existing table in one statement;
+    existing rows stay."""
+    if not table_exists(spark, ref):
+        raise TableMissingError(f"table {ref.name} does not exist")
+    spark.sql(f"INSERT INTO {ref.name} {select_sql}")
