@@ -33,16 +33,21 @@ class Parsed:
     classified: DataFrame
     accepted: DataFrame
     rejected: DataFrame
-    observation: Observation
+    observation: Observation | str
     metric: str
 
     def rejected_count(self) -> int:
-        """The rejected-row counter; available once an action has run on a view."""
+        """The rejected-row counter of a batch plan; available once an action
+        has run on one of the views. A stream reports it per micro-batch in
+        ``observedMetrics`` of its progress, under the observation's name."""
+        if isinstance(self.observation, str):
+            raise ValueError("a stream reports its counter in query progress")
         return int(self.observation.get.get(self.metric, 0))
 
 
-def _classify(rows: DataFrame, typed: list[Column], ok: Column, metric: str) -> tuple[DataFrame, Observation]:
-    observation = Observation(f"{metric}_{next(_counter)}")
+def _classify(rows: DataFrame, typed: list[Column], ok: Column, metric: str) -> tuple[DataFrame, Observation | str]:
+    name = f"{metric}_{next(_counter)}"
+    observation: Observation | str = name if rows.isStreaming else Observation(name)
     keep = [F.col(c) for c in rows.columns if c != _FIELDS]
     classified = rows.select(*keep, *typed, ok.alias(ACCEPTED)).observe(
         observation, F.count_if(~F.col(ACCEPTED)).alias(metric), F.count(F.lit(1)).alias("rows_seen")

@@ -20,7 +20,7 @@ from eventide.operators.records import (
     distinct_messages,
     parse_lane_messages,
 )
-from eventide.operators.windows import scaled_window_millis, with_time_window
+from eventide.operators.windows import scaled_window_millis, time_window, window_bounds
 from eventide.session import run_folder, use_utc
 from eventide.sources.tables import read_parquet_table
 
@@ -58,10 +58,10 @@ def windowed_sensor_speeds(
     time_col: str = "publish_time",
 ) -> DataFrame:
     """Mean speed and reading count per sensor and sliding window."""
-    windowed = with_time_window(readings.select(*SENSOR_COLUMNS, "speed", time_col), time_col, size_ms, slide_ms)
-    return windowed.groupBy(*SENSOR_COLUMNS, "window_start", "window_end").agg(
+    per_window = readings.groupBy(time_window(time_col, size_ms, slide_ms), *SENSOR_COLUMNS).agg(
         F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
     )
+    return window_bounds(per_window)
 
 
 def speed_rows(windowed: DataFrame, stamp: Column) -> DataFrame:
@@ -112,11 +112,13 @@ def highway_average_speeds_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Mean speed per highway and direction over all lanes, per sliding window."""
     use_utc(spark)
     size_ms, slide_ms = default_window_millis()
-    readings = valid_readings(lane_messages(spark, tables_dir)).select("highway", "direction", "speed", "publish_time")
-    windowed = with_time_window(readings, "publish_time", size_ms, slide_ms)
-    return windowed.groupBy("highway", "direction", "window_start", "window_end").agg(
+    readings = valid_readings(lane_messages(spark, tables_dir))
+    per_window = readings.groupBy("highway", "direction", time_window("publish_time", size_ms, slide_ms)).agg(
         F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
     )
+    return window_bounds(per_window).select(
+        "highway", "direction", "window_start", "window_end", "speed", "readings"
+    )
 
 
 def hourly_sensor_speeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
