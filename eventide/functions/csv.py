@@ -20,10 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One raw field token per match, in order: a quoted field (possessive, so a
-# doubled quote is never split) with its unquoted tail, an unclosed quoted
-# field up to the end of the line, an unquoted field, or an empty field.
-FIELD_TOKEN = r'(?:^|,)("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^,"][^,]*|)'
+# One raw field token per match, in order, each after its leading comma (the
+# line gets one in front, so no match is empty and no separator is skipped): a
+# quoted field (possessive, so a doubled quote is never split) with its
+# unquoted tail, an unclosed quoted field up to the end of the line, an
+# unquoted field, or an empty field.
+FIELD_TOKEN = r',("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^,"][^,]*|)'
 _QUOTED_BODY = r'^"((?:[^"]|"")*+)'
 _AFTER_CLOSING_QUOTE = r'^"(?:[^"]|"")*+"(.*)$'
 
@@ -36,7 +38,7 @@ def _unquote(token: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """``array<string>`` of the fields of ``line``; a null line gives null."""
-    tokens = F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_TOKEN), 1)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.transform(tokens, _unquote))
 
 

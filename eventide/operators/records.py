@@ -49,7 +49,9 @@ def _classify(rows: DataFrame, typed: list[Column], ok: Column, metric: str) ->
     name = f"{metric}_{next(_counter)}"
     observation: Observation | str = name if rows.isStreaming else Observation(name)
     keep = [F.col(c) for c in rows.columns if c != _FIELDS]
-    classified = rows.select(*keep, *typed, ok.alias(ACCEPTED)).observe(
+    # The flag reads the typed columns, so each field is converted once.
+    typed_rows = rows.select(*keep, *typed)
+    classified = typed_rows.withColumn(ACCEPTED, ok).observe(
         observation, F.count_if(~F.col(ACCEPTED)).alias(metric), F.count(F.lit(1)).alias("rows_seen")
     )
     return classified, observation
@@ -74,7 +76,8 @@ def parse_game_lines(lines: DataFrame, metric: str = "num_parse_errors") -> Pars
         score.alias("score"),
         event_ms.alias("event_ms"),
     ]
-    classified, observation = _classify(staged, typed, score.isNotNull() & event_ms.isNotNull(), metric)
+    ok = F.col("score").isNotNull() & F.col("event_ms").isNotNull()
+    classified, observation = _classify(staged, typed, ok, metric)
     extra = [c for c in lines.columns if c != "value"]
     accepted = classified.where(F.col(ACCEPTED)).select(
         *extra,
@@ -105,7 +108,8 @@ def parse_admission_lines(lines: DataFrame, metric: str = "parse_errors") -> Par
         age.alias("age"),
         event_ms.alias("event_ms"),
     ]
-    classified, observation = _classify(staged, typed, age.isNotNull() & event_ms.isNotNull(), metric)
+    ok = F.col("age").isNotNull() & F.col("event_ms").isNotNull()
+    classified, observation = _classify(staged, typed, ok, metric)
     extra = [c for c in lines.columns if c != "value"]
     accepted = classified.where(F.col(ACCEPTED)).select(
         *extra,
@@ -143,10 +147,11 @@ def parse_lane_messages(messages: DataFrame, metric: str = "invalid_messages") -
         "lane": plain_integer(field(f, 6)),
         "speed": finite_double(field(f, 7)),
     }
-    ok = F.size(f) >= 7
-    for name in ("timestamp", "latitude", "longitude", "lane", "speed"):
-        ok = ok & parsed[name].isNotNull()
     typed = [expr.alias(name) for name, expr in parsed.items()]
+    # Seven fields are present whenever the seventh (speed) parsed.
+    ok = F.lit(True)
+    for name in ("timestamp", "latitude", "longitude", "lane", "speed"):
+        ok = ok & F.col(name).isNotNull()
     classified, observation = _classify(staged, typed, F.coalesce(ok, F.lit(False)), metric)
     extra = [c for c in messages.columns if c != "value"]
     accepted = classified.where(F.col(ACCEPTED)).select(*extra, *READING_COLUMNS)
