@@ -31,9 +31,23 @@ def as_bigint(total: Column) -> Column:
     return total.cast("bigint")
 
 
+MEAN_SCALE = "decimal(38,9)"
+# Largest magnitude the exact path takes; beyond it the mean is a double sum.
+_EXACT_LIMIT = 1e28
+
+
+def exact_mean(values: Column) -> Column:
+    """Unweighted mean that does not depend on the order rows are summed in:
+    the sum of the values (rounded to 9 decimals) is exact, then divided by
+    the count in double precision. Reruns give identical bits; values too
+    large for the exact sum fall back to a plain double average."""
+    exact = F.sum(F.when(F.abs(values) < _EXACT_LIMIT, values).cast(MEAN_SCALE)).cast("double") / F.count(values)
+    return F.when(F.max(F.abs(values)) < _EXACT_LIMIT, exact).otherwise(F.avg(values))
+
+
 def mean_per_key(df: DataFrame, keys: list[str], value: str = "speed", alias: str = "speed") -> DataFrame:
     """Unweighted mean of ``value`` per key."""
-    return df.groupBy(*keys).agg(F.avg(value).alias(alias))
+    return df.groupBy(*keys).agg(exact_mean(F.col(value)).alias(alias))
 
 
 def count_per_key(df: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:

@@ -73,7 +73,8 @@ def monthly_totals(census: DataFrame) -> DataFrame:
 
 def latest_reports(census: DataFrame) -> DataFrame:
     """Per ward and day, the report recorded last (ties: the greatest report id)."""
-    return latest_per_key(census, ["ward_id", "count_date"], ["recorded_at", "report_id"])
+    latest = latest_per_key(census, ["ward_id", "count_date"], ["recorded_at", "report_id"])
+    return latest.select("ward_id", "count_date", "report_id", "hospital", "patient_count", "recorded_at")
 
 
 def with_day_partition(census: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import shortest_decimal
+from eventide.operators.aggregates import exact_mean
 from eventide.operators.records import (
     READING_COLUMNS,
     SENSOR_COLUMNS,
@@ -59,7 +60,7 @@ def windowed_sensor_speeds(
 ) -> DataFrame:
     """Mean speed and reading count per sensor and sliding window."""
     per_window = readings.groupBy(time_window(time_col, size_ms, slide_ms), *SENSOR_COLUMNS).agg(
-        F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
+        exact_mean(F.col("speed")).alias("speed"), F.count(F.lit(1)).alias("readings")
     )
     return window_bounds(per_window)
 
@@ -114,7 +115,7 @@ def highway_average_speeds_job(spark: SparkSession, tables_dir: str) -> DataFram
     size_ms, slide_ms = default_window_millis()
     readings = valid_readings(lane_messages(spark, tables_dir))
     per_window = readings.groupBy("highway", "direction", time_window("publish_time", size_ms, slide_ms)).agg(
-        F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
+        exact_mean(F.col("speed")).alias("speed"), F.count(F.lit(1)).alias("readings")
     )
     return window_bounds(per_window).select(
         "highway", "direction", "window_start", "window_end", "speed", "readings"
@@ -126,7 +127,7 @@ def hourly_sensor_speeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     readings = valid_readings(lane_messages(spark, tables_dir))
     hourly = readings.groupBy(*SENSOR_COLUMNS, F.date_trunc("hour", "timestamp").alias("window_start")).agg(
-        F.avg("speed").alias("speed"),
+        exact_mean(F.col("speed")).alias("speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.count(F.lit(1)).alias("readings"),

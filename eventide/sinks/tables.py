@@ -35,7 +35,7 @@ class TableNotEmptyError(RuntimeError):
 
 
 def table_exists(spark: SparkSession, ref: TableRef) -> bool:
-    return spark.catalog.databaseExists(ref.database) and spark.catalog.tableExists(ref.table, ref.database)
+    return spark.catalog.databaseExists(ref.database) and spark.catalog.tableExists(f"{ref.database}.{ref.table}")
 
 
 def ensure_dataset(spark: SparkSession, ref: TableRef) -> None:
