@@ -50,3 +50,14 @@ def comma_fields(line: Column) -> Column:
 def field(fields: Column, position: int) -> Column:
     """The 1-based ``position``-th field, or null when the line is shorter."""
     return F.try_element_at(fields, F.lit(position))
+
+
+def csv_fields_sql(column: str) -> str:
+    """The same field split as a DuckDB SQL expression, for reference queries."""
+    return (
+        f"CASE WHEN strpos({column}, '\"') = 0 THEN string_split({column}, ',') "
+        f"ELSE list_transform(regexp_extract_all(',' || {column}, '{FIELD_TOKEN.replace('*+', '*')}', 1), "
+        "lambda t: CASE WHEN starts_with(t, '\"') "
+        "THEN replace(regexp_extract(t, '^\"((?:[^\"]|\"\")*)', 1), '\"\"', '\"') "
+        "|| regexp_extract(t, '^\"(?:[^\"]|\"\")*\"(.*)$', 1) ELSE t END) END"
+    )

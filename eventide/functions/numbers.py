@@ -46,3 +46,19 @@ def shortest_decimal(value: Column) -> Column:
 def millis_to_seconds(millis: Column) -> Column:
     """Epoch milliseconds to fractional epoch seconds."""
     return millis / F.lit(1000.0)
+
+
+def strict_integer_sql(text: str) -> str:
+    """:func:`strict_integer` as a DuckDB SQL expression, for reference queries."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?[0-9]+(?:_[0-9]+)*\\s*') "
+        f"THEN TRY_CAST(regexp_replace({text}, '[\\s_]', '', 'g') AS BIGINT) END"
+    )
+
+
+def finite_double_sql(text: str) -> str:
+    """:func:`finite_double` as a DuckDB SQL expression."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?') "
+        f"AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.csv import csv_fields_sql as _csv_sql
+from eventide.functions.numbers import strict_integer_sql as _int_sql
 from eventide.functions.times import (
     MILLIS_PER_MINUTE,
     bucket_start_millis,
@@ -119,3 +121,42 @@ def daily_admissions_by_age_band_job(spark: SparkSession, tables_dir: str) -> Da
         range_partition_id(F.col("age"), AGE_BAND_START, AGE_BAND_END, AGE_BAND_STEP).alias("age_band"),
     )
     return banded.groupBy("admission_date", "age_band").agg(F.count(F.lit(1)).alias("admissions"))
+
+
+# --- reference SQL (DuckDB, over a view named admission_lines) ------------
+
+
+CLASSIFIED_ADMISSION_LINES_SQL = f"""
+WITH split AS (SELECT file_name, line_no, value, {_csv_sql('value')} AS f FROM admission_lines),
+typed AS (
+  SELECT file_name, line_no, value, f[1] AS id, f[2] AS name,
+         {_int_sql('f[3]')} AS age, {_int_sql('f[4]')} AS ms
+  FROM split),
+classified AS (SELECT *, age IS NOT NULL AND ms IS NOT NULL AS ok FROM typed),
+accepted AS (SELECT * FROM classified WHERE ok)
+"""
+
+
+def admissions_per_window_sql(start_ms: int, stop_ms: int, size_ms: int) -> str:
+    return CLASSIFIED_ADMISSION_LINES_SQL + f"""
+SELECT strftime(epoch_ms(w), '%Y-%m-%d-%H-%M') AS hour_window, count(*) AS total_admissions,
+       strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS window_start
+FROM (SELECT CAST(floor(ms / {size_ms}.0) AS BIGINT) * {size_ms} AS w FROM accepted
+      WHERE ms > {start_ms} AND ms < {stop_ms})
+GROUP BY w"""
+
+
+HOURLY_ADMISSIONS_SQL = admissions_per_window_sql(parse_minute(DEFAULT_START), parse_minute(DEFAULT_STOP), 3_600_000)
+DAILY_ADMISSIONS_IN_RANGE_SQL = admissions_per_window_sql(
+    parse_minute("2026-03-08-00-00"), parse_minute("2026-03-15-00-00"), 86_400_000
+)
+DAILY_ADMISSIONS_BY_AGE_BAND_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
+SELECT CAST(epoch_ms(ms) AS DATE) AS admission_date,
+       CASE WHEN age >= 0 AND age < 110 THEN CAST(CAST(floor(age / 10.0) AS BIGINT) * 10 AS VARCHAR)
+            ELSE '__UNPARTITIONED__' END AS age_band,
+       count(*) AS admissions
+FROM accepted GROUP BY ALL"""
+ADMISSIONS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
+SELECT id, name, age, CAST(ms AS DOUBLE) / 1000.0 AS admission_timestamp FROM accepted"""
+ADMISSION_LINE_REJECTS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
+SELECT file_name, line_no, value FROM classified WHERE NOT ok"""

@@ -193,3 +193,46 @@ def bulk_insert_recorded_since(spark: SparkSession, target: TableRef, source_vie
     use_utc(spark)
     insert_select(spark, target, f"SELECT * FROM {source_view} WHERE recorded_at >= TIMESTAMP '{since}'")
     return spark.table(target.name)
+
+
+# --- reference SQL (DuckDB, over a view named ward_census) ----------------
+
+_CENSUS_ROWS_SQL = """report_id, ward_id, hospital, count_date, patient_count,
+       make_timestamp(epoch_us(recorded_at)) AS recorded_at"""
+CENSUS_ROWS_SQL = f"SELECT {_CENSUS_ROWS_SQL} FROM ward_census"
+CENSUS_DAILY_TOTALS_SQL = """
+SELECT hospital, count_date, count(*) AS reports, CAST(sum(patient_count) AS BIGINT) AS patients
+FROM ward_census GROUP BY hospital, count_date"""
+CENSUS_MONTHLY_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', count_date) AS DATE) AS month, count(*) AS reports,
+       CAST(sum(patient_count) AS BIGINT) AS patients
+FROM ward_census GROUP BY 1"""
+CENSUS_LATEST_PER_WARD_DAY_SQL = """
+SELECT ward_id, count_date, report_id, hospital, patient_count, make_timestamp(epoch_us(recorded_at)) AS recorded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ward_id, count_date ORDER BY recorded_at DESC, report_id DESC) AS rn
+      FROM ward_census)
+WHERE rn = 1"""
+PATIENT_COUNTS_SQL = "SELECT patient_count FROM ward_census"
+CENSUS_BY_INGESTION_DAY_SQL = f"""
+SELECT {_CENSUS_ROWS_SQL},
+       make_timestamp(CAST(floor(epoch_us(recorded_at) / 86400000000.0) AS BIGINT) * 86400000000) AS _PARTITIONTIME
+FROM ward_census"""
+CENSUS_BY_DAY_PARTITION_SQL = f"""
+SELECT {_CENSUS_ROWS_SQL},
+       CASE WHEN count_date IS NULL THEN '__NULL__'
+            WHEN count_date >= DATE '2025-01-01' AND count_date < DATE '2027-01-01' THEN strftime(count_date, '%Y%m%d')
+            ELSE '__UNPARTITIONED__' END AS partition_id
+FROM ward_census"""
+CENSUS_BY_COUNT_RANGE_SQL = f"""
+SELECT {_CENSUS_ROWS_SQL},
+       CASE WHEN patient_count IS NULL THEN '__NULL__'
+            WHEN patient_count >= 0 AND patient_count < 100
+            THEN CAST(CAST(floor(patient_count / 10.0) AS BIGINT) * 10 AS VARCHAR)
+            ELSE '__UNPARTITIONED__' END AS partition_id
+FROM ward_census"""
+CENSUS_WITHOUT_DAY_SQL = f"""
+SELECT {_CENSUS_ROWS_SQL} FROM ward_census
+WHERE count_date IS NULL OR count_date <> DATE '2026-01-01'"""
+CENSUS_FEBRUARY_2026_SQL = f"""
+SELECT {_CENSUS_ROWS_SQL} FROM ward_census
+WHERE count_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'"""

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.csv import csv_fields_sql as _csv_sql
+from eventide.functions.numbers import strict_integer_sql as _int_sql
 from eventide.functions.text import score_report_line
 from eventide.functions.times import MILLIS_PER_HOUR, millis_to_timestamp
 from eventide.operators.aggregates import as_bigint, sum_per_key
@@ -146,3 +148,40 @@ def game_events_by_day_job(spark: SparkSession, tables_dir: str, output_dir: str
     events.write.partitionBy("event_date").parquet(output_dir)
     schema = "user string, team string, score bigint, timestamp double, event_date date"
     return spark.read.schema(schema).parquet(output_dir)
+
+
+# --- reference SQL (DuckDB, over a view named game_lines) -----------------
+
+
+CLASSIFIED_GAME_LINES_SQL = f"""
+WITH split AS (SELECT file_name, line_no, value, {_csv_sql('value')} AS f FROM game_lines),
+typed AS (
+  SELECT file_name, line_no, value, f[1] AS "user", f[2] AS team,
+         {_int_sql('f[3]')} AS score, {_int_sql('f[4]')} AS ms
+  FROM split),
+classified AS (SELECT *, score IS NOT NULL AND ms IS NOT NULL AS ok FROM typed),
+accepted AS (SELECT * FROM classified WHERE ok)
+"""
+TEAM_SCORES_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT team, CAST(sum(score) AS BIGINT) AS total_score FROM accepted GROUP BY team"""
+USER_TOTALS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT "user", CAST(sum(score) AS BIGINT) AS total_score FROM accepted GROUP BY "user\""""
+USER_SCORE_REPORT_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT 'user: ' || "user" || ', total_score: ' || CAST(sum(score) AS VARCHAR) AS value
+FROM accepted GROUP BY "user\""""
+HOURLY_TEAM_SCORES_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT team, epoch_ms(h) AS window_start, epoch_ms(h + 3600000) AS window_end,
+       CAST(sum(score) AS BIGINT) AS total_score
+FROM (SELECT team, score, CAST(floor(ms / 3600000.0) AS BIGINT) * 3600000 AS h FROM accepted)
+GROUP BY team, h"""
+GAME_EVENTS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT "user", team, score, CAST(ms AS DOUBLE) / 1000.0 AS timestamp FROM accepted"""
+GAME_EVENTS_BY_DAY_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT "user", team, score, CAST(ms AS DOUBLE) / 1000.0 AS timestamp, CAST(epoch_ms(ms) AS DATE) AS event_date
+FROM accepted"""
+GAME_LINE_REJECTS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT file_name, line_no, value FROM classified WHERE NOT ok"""
+PARSE_ERROR_COUNTS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
+       count(*) FILTER (WHERE NOT ok) AS rejected
+FROM classified GROUP BY file_name"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import finite_double_sql as _dec_sql
 from eventide.functions.numbers import shortest_decimal
 from eventide.operators.aggregates import exact_mean
 from eventide.operators.records import (
@@ -154,3 +155,75 @@ def cluster_lane_readings_job(spark: SparkSession, tables_dir: str, output_dir:
     readings = valid_readings(lane_messages(spark, tables_dir)).select("message_id", "publish_time", *READING_COLUMNS)
     cluster_readings(readings, output_dir)
     return spark.read.parquet(output_dir)
+
+
+# --- reference SQL (DuckDB, over a view named lane_messages) --------------
+
+
+CLASSIFIED_LANE_MESSAGES_SQL = f"""
+WITH messages AS (SELECT DISTINCT message_id, publish_time, value FROM lane_messages),
+split AS (SELECT *, string_split(value, ',') AS f FROM messages),
+typed AS (
+  SELECT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time, value,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\\.[0-9]{{1,9}})?')
+              THEN TRY_CAST(f[1] AS TIMESTAMP) END AS ts,
+         {_dec_sql('f[2]')} AS latitude, {_dec_sql('f[3]')} AS longitude, f[4] AS highway, f[5] AS direction,
+         CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS lane,
+         {_dec_sql('f[7]')} AS speed
+  FROM split),
+classified AS (
+  SELECT *, coalesce(ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+                     AND lane IS NOT NULL AND speed IS NOT NULL, false) AS ok
+  FROM typed),
+readings AS (
+  SELECT *, epoch_us(publish_time) AS publish_us,
+         concat_ws(',', CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR), highway, direction,
+                   CAST(lane AS VARCHAR)) AS sensor_id
+  FROM classified WHERE ok)
+"""
+_EXACT_MEAN_SQL = "CAST(sum(CAST(speed AS DECIMAL(38,9))) AS DOUBLE) / count(speed)"
+
+
+def _sliding(size_ms: int, slide_ms: int) -> str:
+    """Readings repeated once per window holding their publish time."""
+    windows = -(-size_ms // slide_ms)
+    return f"""(SELECT r.*, (publish_us // {slide_ms * 1000} - k) * {slide_ms} AS ws
+       FROM readings r, range(0, {windows + 1}) t(k))
+  WHERE publish_us >= ws * 1000 AND publish_us < (ws + {size_ms}) * 1000"""
+
+
+PARSE_LANE_READINGS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
+SELECT message_id, publish_time, ts AS timestamp, latitude, longitude, highway, direction, lane, speed
+FROM readings"""
+LANE_MESSAGE_REJECTS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
+SELECT message_id, publish_time, value FROM classified WHERE NOT ok"""
+AVERAGE_SPEEDS_BACKFILL_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+SELECT epoch_ms(ws + 60000) AS timestamp, latitude, longitude, highway, direction, lane,
+       {_EXACT_MEAN_SQL} AS speed, sensor_id AS sensorId
+FROM {_sliding(60_000, 30_000)}
+GROUP BY ws, latitude, longitude, highway, direction, lane, sensor_id"""
+SENSOR_WINDOW_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+SELECT sensor_id AS sensorId, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
+       {_EXACT_MEAN_SQL} AS speed
+FROM {_sliding(60_000, 30_000)}
+GROUP BY ws, sensor_id"""
+SCALED_AVERAGE_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+SELECT sensor_id AS sensorId, epoch_ms(ws) AS window_start, epoch_ms(ws + 120000) AS window_end,
+       {_EXACT_MEAN_SQL} AS speed, count(*) AS readings
+FROM {_sliding(120_000, 60_000)}
+GROUP BY ws, sensor_id"""
+HIGHWAY_AVERAGE_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+SELECT highway, direction, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
+       {_EXACT_MEAN_SQL} AS speed, count(*) AS readings
+FROM {_sliding(60_000, 30_000)}
+GROUP BY highway, direction, ws"""
+HOURLY_SENSOR_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+SELECT sensor_id AS sensorId, date_trunc('hour', ts) AS window_start, {_EXACT_MEAN_SQL} AS speed,
+       min(speed) AS min_speed, max(speed) AS max_speed, count(*) AS readings
+FROM readings GROUP BY sensor_id, date_trunc('hour', ts)"""
+SENSOR_MESSAGE_COUNTS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
+SELECT sensor_id AS sensorId, epoch_ms(publish_us // 60000000 * 60000) AS window_start,
+       count(*) AS messages
+FROM readings GROUP BY ALL"""
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time, value FROM lane_messages"""

@@ -111,3 +111,23 @@ def append_patients(spark: SparkSession, batches: DataFrame, target: TableRef) -
     use_utc(spark)
     write_batches(batches, target, CREATE_NEVER, WRITE_APPEND)
     return read_table(spark, target)
+
+
+# --- reference SQL (DuckDB, over a view named patient_batches) -------------
+
+_PASSING_BATCHES_SQL = """
+SELECT batch_id FROM patient_batches GROUP BY batch_id
+HAVING count(*) FILTER (WHERE patient_name IS NULL OR age IS NULL) = 0"""
+PATIENTS_REQUIRED_CHECK_SQL = """
+SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE patient_name IS NULL) AS null_names,
+       count(*) FILTER (WHERE age IS NULL) AS null_ages,
+       count(*) FILTER (WHERE patient_name IS NULL OR age IS NULL) = 0 AS passes
+FROM patient_batches GROUP BY batch_id"""
+LAST_PASSING_BATCH_SQL = f"""
+SELECT patient_name, age FROM patient_batches
+WHERE batch_id = (SELECT max(batch_id) FROM ({_PASSING_BATCHES_SQL}))"""
+FIRST_PASSING_BATCH_SQL = f"""
+SELECT patient_name, age FROM patient_batches
+WHERE batch_id = (SELECT min(batch_id) FROM ({_PASSING_BATCHES_SQL}))"""
+ALL_PASSING_BATCHES_SQL = f"""
+SELECT patient_name, age FROM patient_batches WHERE batch_id IN ({_PASSING_BATCHES_SQL})"""

@@ -1,11 +1,17 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from eventide.session import build_session
 
 
+# Collected timestamps are rendered in the process zone; the data is UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
