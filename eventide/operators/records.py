@@ -159,7 +159,10 @@ def parse_lane_messages(messages: DataFrame, metric: str = "invalid_messages") -
     return Parsed(classified, accepted, rejected, observation, metric)
 
 
-def distinct_messages(rows: DataFrame, key: str = "message_id") -> DataFrame:
-    """One row per message id. Redeliveries are exact copies, so any copy will
-    do; the partial aggregate drops copies before the shuffle."""
-    return rows.dropDuplicates([key])
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    """One row per message. A redelivery repeats the id, publish time and
+    payload exactly, so a whole-row distinct keeps one copy per id. It runs as
+    a hash aggregate on all columns (copies meeting in one task are dropped
+    before the shuffle); keeping "any row per id" instead would need a sort
+    aggregate over every message."""
+    return rows.distinct()
