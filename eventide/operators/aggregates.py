@@ -57,8 +57,11 @@ def count_per_key(df: DataFrame, keys: list[str], alias: str = "count") -> DataF
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key, all columns unchanged.
 
-    One hash aggregate of ``max(struct(order..., rest...))``: partial maxima are
-    taken map-side, so neither a sort nor a window over a hot key is needed."""
+    One aggregate of ``max(struct(order..., rest...))``. A struct buffer makes
+    it a sort aggregate, but a partial one: each task keeps one row per key
+    before the shuffle, so a key holding a third of the rows costs one row per
+    task in the exchange, where a window ranking would send all of them to one
+    task."""
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     picked = df.groupBy(*keys).agg(best)

@@ -130,3 +130,21 @@ def test_lane_reading_times_are_utc(spark):
     rows = spark.createDataFrame([("1", "2026-03-02 06:00:00.265,45.13,-93.5,H1,N,2,66.2")], "message_id string, value string")
     parsed = parse_lane_messages(rows).accepted.select(F.unix_micros("timestamp").alias("us")).first()
     assert parsed.us == 1772431200265000
+
+
+def test_distinct_player_estimates_within_five_percent(spark, data_dir):
+    from eventide.plans import game
+
+    folder = f"{data_dir}/sf0.1"
+    exact: dict = {}
+    for row in _table_rows(f"{folder}/game_lines.parquet"):
+        event = bf.game_event(row["value"])
+        if event is not None:
+            exact.setdefault(event[3] // 3_600_000, set()).add(event[0])
+    got = {
+        r.window_start.timestamp() // 3600: r.distinct_users
+        for r in game.approx_distinct_users_per_hour_job(spark, folder).collect()
+    }
+    assert set(got) == set(exact)
+    for hour, users in exact.items():
+        assert abs(got[hour] - len(users)) <= 0.05 * len(users), hour
