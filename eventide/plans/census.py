@@ -139,7 +139,7 @@ def partition_by_ingestion_job(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     folder = run_folder(spark, "partition_by_ingestion")
     census = ward_census(spark, tables_dir).withColumn(INGESTION_TIME, ingestion_day(F.col("recorded_at")))
-    write_partitioned_files(census, folder, INGESTION_TIME, "report_id")
+    write_partitioned_files(census, folder, INGESTION_TIME)
     schema = T.StructType(CENSUS_SCHEMA.fields + [T.StructField(INGESTION_TIME, T.TimestampType())])
     return spark.read.schema(schema).parquet(folder)
 
@@ -148,7 +148,7 @@ def partition_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census in one partition per count_date day plus the two special ones."""
     use_utc(spark)
     folder = run_folder(spark, "partition_by_date")
-    write_partitioned_files(with_day_partition(ward_census(spark, tables_dir)), folder, "partition_id", "report_id")
+    write_partitioned_files(with_day_partition(ward_census(spark, tables_dir)), folder, "partition_id")
     return read_day_partitioned(spark, folder)
 
 
@@ -160,7 +160,7 @@ def partition_by_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition_id",
         range_partition_id(F.col("patient_count"), COUNT_RANGE_START, COUNT_RANGE_END, COUNT_RANGE_STEP),
     )
-    write_partitioned_files(census, folder, "partition_id", "report_id")
+    write_partitioned_files(census, folder, "partition_id")
     schema = T.StructType(CENSUS_SCHEMA.fields + [T.StructField("partition_id", T.StringType())])
     return spark.read.schema(schema).parquet(folder)
 

@@ -136,16 +136,22 @@ def hourly_sensor_speeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.select(sensor_id().alias("sensorId"), "window_start", "speed", "min_speed", "max_speed", "readings")
 
 
-def cluster_readings(readings: DataFrame, output_dir: str, partitions: int | None = None) -> None:
+# Rows per clustered file; a task writing a wide range rolls over to a new
+# (still sorted, narrower) file instead of growing one without bound.
+CLUSTER_FILE_ROWS = 5_000_000
+
+
+def cluster_readings(readings: DataFrame, output_dir: str) -> None:
     """Write readings so each file is sorted by highway, direction and lane.
 
     Range partitioning on the cluster columns gives every file a narrow
     min/max span, so filters on them skip files and row groups. The message id
     is the last range key: a hot sensor is split over several ranges instead
-    of landing in one task."""
+    of landing in one task. The number of ranges follows the session's
+    shuffle partitions, and files are capped in rows."""
     keys = [*CLUSTER_COLUMNS, "message_id"]
-    n = partitions or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    readings.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.parquet(output_dir)
+    clustered = readings.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    clustered.write.option("maxRecordsPerFile", CLUSTER_FILE_ROWS).parquet(output_dir)
 
 
 def cluster_lane_readings_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Partitioned and clustered table layouts.
 
-Partitioned writes range-partition the rows on ``(partition column, tie
-breaker)`` first: each task then holds one or two partitions, so a partition
-gets one file per task-sized slice instead of one per input task, and a hot
-partition (a third of the rows on one day) is split over several tasks by the
-tie breaker instead of landing in one.
+Partitioned writes first rebalance the rows on the partition column (the
+``rebalance`` hint): adaptive execution hashes rows to tasks by partition
+value, then splits oversized shuffle partitions and merges small ones to the
+advisory size. Each table partition gets a few files of a sensible size
+instead of one small file per input task, and a hot partition (a third of the
+rows on one day) is written by several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -14,22 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.sources.tables import TableRef
 
 
-def _range_clustered(df: DataFrame, partition_column: str, tie_breaker: str | None) -> DataFrame:
-    keys = [partition_column] + ([tie_breaker] if tie_breaker else [])
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys)
+def rebalanced(df: DataFrame, partition_column: str) -> DataFrame:
+    """Rows grouped into write tasks by partition value, sized by adaptive
+    execution."""
+    return df.hint("rebalance", partition_column)
 
 
-def write_partitioned_files(df: DataFrame, folder: str, partition_column: str, tie_breaker: str | None = None) -> None:
+def write_partitioned_files(df: DataFrame, folder: str, partition_column: str) -> None:
     """Parquet files under ``<folder>/<column>=<value>/`` directories."""
-    _range_clustered(df, partition_column, tie_breaker).write.partitionBy(partition_column).parquet(folder)
+    rebalanced(df, partition_column).write.partitionBy(partition_column).parquet(folder)
 
 
-def save_partitioned_table(df: DataFrame, ref: TableRef, partition_column: str, tie_breaker: str | None = None) -> None:
+def save_partitioned_table(df: DataFrame, ref: TableRef, partition_column: str) -> None:
     """A catalog table partitioned by ``partition_column`` (created or replaced)."""
     df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{ref.database}`")
-    clustered = _range_clustered(df, partition_column, tie_breaker)
-    clustered.write.mode("overwrite").format("parquet").partitionBy(partition_column).saveAsTable(ref.name)
+    writer = rebalanced(df, partition_column).write.mode("overwrite").format("parquet")
+    writer.partitionBy(partition_column).saveAsTable(ref.name)
 
 
 def drop_partition(spark: SparkSession, ref: TableRef, column: str, value: str) -> None:
