@@ -12,6 +12,7 @@ so each line is tokenized once.
 from __future__ import annotations
 
 import itertools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,6 +22,7 @@ from eventide.functions.csv import comma_fields, csv_fields, field
 from eventide.functions.numbers import finite_double, millis_to_seconds, plain_integer, strict_integer
 from eventide.functions.times import parse_reading_time
 
+LOG = logging.getLogger("eventide.records")
 ACCEPTED = "_accepted"
 _FIELDS = "_fields"
 _counter = itertools.count()
@@ -44,6 +46,12 @@ class Parsed:
             raise ValueError("a stream reports its counter in query progress")
         return int(self.observation.get.get(self.metric, 0))
 
+    def log_rejected(self, what: str) -> int:
+        """Log the counter after an action has run on this plan; returns it."""
+        rejected = self.rejected_count()
+        LOG.info("%s: %d %s", what, rejected, self.metric)
+        return rejected
+
 
 def _classify(rows: DataFrame, typed: list[Column], ok: Column, metric: str) -> tuple[DataFrame, Observation | str]:
     name = f"{metric}_{next(_counter)}"

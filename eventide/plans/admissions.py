@@ -22,7 +22,7 @@ from eventide.functions.times import (
     window_start_text,
 )
 from eventide.operators.partitions import range_partition_id
-from eventide.operators.records import parse_admission_lines
+from eventide.operators.records import ACCEPTED, parse_admission_lines
 from eventide.operators.schema import TableSchema
 from eventide.session import use_utc
 from eventide.sinks.tables import CREATE_NEVER, WRITE_APPEND, write_table
@@ -85,6 +85,7 @@ def hourly_admissions(
     parsed = parse_admission_lines(lines)
     counts = admissions_per_window(parsed.accepted, start, stop, window_minutes)
     write_table(counts, target, ADMISSIONS_TABLE_SCHEMA, create=CREATE_NEVER, write=WRITE_APPEND)
+    parsed.log_rejected(target.name)
     return counts
 
 
@@ -111,6 +112,18 @@ def daily_admissions_in_range_job(spark: SparkSession, tables_dir: str) -> DataF
     return admissions_per_window(accepted, "2026-03-08-00-00", "2026-03-15-00-00", 1440)
 
 
+def admission_parse_counts_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, accepted and rejected admission lines per file, to watch the
+    quality of each export."""
+    use_utc(spark)
+    classified = parse_admission_lines(admission_lines(spark, tables_dir)).classified
+    return classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col(ACCEPTED)).alias("accepted"),
+        F.count_if(~F.col(ACCEPTED)).alias("rejected"),
+    )
+
+
 def daily_admissions_by_age_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admissions per UTC day and ten-year age band (``__UNPARTITIONED__`` for
     ages outside [0, 110))."""
@@ -160,3 +173,7 @@ ADMISSIONS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
 SELECT id, name, age, CAST(ms AS DOUBLE) / 1000.0 AS admission_timestamp FROM accepted"""
 ADMISSION_LINE_REJECTS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
 SELECT file_name, line_no, value FROM classified WHERE NOT ok"""
+ADMISSION_PARSE_COUNTS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
+       count(*) FILTER (WHERE NOT ok) AS rejected
+FROM classified GROUP BY file_name"""

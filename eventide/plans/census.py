@@ -98,6 +98,17 @@ def read_day_partitioned(spark: SparkSession, folder: str, start: date | None =
     return df
 
 
+def restatements_per_hospital(census: DataFrame) -> DataFrame:
+    """Per hospital string: ward-days reported, reports, and reports that
+    restate a ward-day already reported (all reports beyond the first)."""
+    per_day = census.groupBy("hospital", "ward_id", "count_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy("hospital").agg(
+        F.count(F.lit(1)).alias("ward_days"),
+        F.sum("n").alias("reports"),
+        F.sum(F.col("n") - 1).alias("restatements"),
+    )
+
+
 # --- jobs over a folder of tables ------------------------------------------
 
 
@@ -111,6 +122,12 @@ def census_latest_per_ward_day_job(spark: SparkSession, tables_dir: str) -> Data
     return latest_reports(ward_census(spark, tables_dir))
 
 
+def census_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each hospital's census reports restate an earlier report."""
+    use_utc(spark)
+    return restatements_per_hospital(ward_census(spark, tables_dir))
+
+
 def patient_counts_from_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """patient_count of every row returned by a SQL query used as the source."""
     use_utc(spark)
@@ -236,3 +253,7 @@ WHERE count_date IS NULL OR count_date <> DATE '2026-01-01'"""
 CENSUS_FEBRUARY_2026_SQL = f"""
 SELECT {_CENSUS_ROWS_SQL} FROM ward_census
 WHERE count_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'"""
+CENSUS_RESTATEMENTS_SQL = """
+SELECT hospital, count(*) AS ward_days, CAST(sum(n) AS BIGINT) AS reports, CAST(sum(n - 1) AS BIGINT) AS restatements
+FROM (SELECT hospital, ward_id, count_date, count(*) AS n FROM ward_census GROUP BY hospital, ward_id, count_date)
+GROUP BY hospital"""

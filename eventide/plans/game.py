@@ -71,6 +71,7 @@ def user_score_report(spark: SparkSession, input_pattern: str, output_dir: str)
     totals = sum_per_key(parsed.accepted, "user")
     report = totals.select(score_report_line(F.col("user"), F.col("total_score")).alias("value"))
     write_text_lines(report, output_dir)
+    parsed.log_rejected(input_pattern)
     return read_text_lines(spark, output_dir)
 
 
@@ -131,6 +132,7 @@ def user_score_table_job(spark: SparkSession, tables_dir: str, target: TableRef
     use_utc(spark)
     parsed = parse_game_lines(game_lines(spark, tables_dir))
     write_table(total_score_per(parsed, "user"), target, USER_SCORE_SCHEMA, create=CREATE_IF_NEEDED, write=WRITE_TRUNCATE)
+    parsed.log_rejected(target.name)
     return read_table(spark, target)
 
 
@@ -141,11 +143,12 @@ def game_events_by_day_job(spark: SparkSession, tables_dir: str, output_dir: str
     holds; input in time order gives each task only a day or two."""
     use_utc(spark)
     output_dir = output_dir or run_folder(spark, "game_events_by_day")
-    accepted = parse_game_lines(game_lines(spark, tables_dir)).accepted
-    events = accepted.select(
+    parsed = parse_game_lines(game_lines(spark, tables_dir))
+    events = parsed.accepted.select(
         "user", "team", "score", "timestamp", F.to_date(millis_to_timestamp(F.col("event_ms"))).alias("event_date")
     )
     events.write.partitionBy("event_date").parquet(output_dir)
+    parsed.log_rejected(output_dir)
     schema = "user string, team string, score bigint, timestamp double, event_date date"
     return spark.read.schema(schema).parquet(output_dir)
 
