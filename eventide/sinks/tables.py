@@ -5,10 +5,12 @@ without one); ``never`` fails when the table is missing.
 Write: ``truncate`` replaces the rows, ``append`` adds to them, ``empty``
 writes only into a table without rows.
 
-A write that fails leaves the table as it was. Rows are first conformed to the
-schema (REQUIRED fields checked inside the job) and written to a staging table;
-only when that succeeds are they swapped or appended into the target. A failed
-overwrite in Spark would otherwise leave an empty or missing table.
+A write that fails leaves the table as it was. Rows are conformed to the
+schema, with REQUIRED fields checked inside the job, so a null fails the job
+that carries it. An append or write-if-empty goes straight into the table:
+its files become visible only when the whole job commits. A truncating write
+is staged first, because Spark removes the old files of an overwrite before
+the job runs; only a complete, validated staging copy replaces the rows.
 """
 
 from __future__ import annotations
@@ -81,13 +83,16 @@ def write_table(
     if write == WRITE_EMPTY and not target.isEmpty():
         raise TableNotEmptyError(f"table {ref.name} already has rows")
     rows = conform(df, declared)
+    if write != WRITE_TRUNCATE:
+        rows.select(*target.columns).write.insertInto(ref.name, overwrite=False)
+        return
     staging = TableRef(ref.project, ref.dataset, f"_staging_{ref.table}_{run_suffix()}")
     # Validation happens while the staging copy is written; the target is
     # untouched if a REQUIRED check or anything else fails here.
     rows.write.format("parquet").saveAsTable(staging.name)
     try:
         ordered = spark.table(staging.name).select(*target.columns)
-        ordered.write.insertInto(ref.name, overwrite=(write == WRITE_TRUNCATE))
+        ordered.write.insertInto(ref.name, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging.name}")
 
