@@ -18,22 +18,54 @@ DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 PLAIN_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+def _edges(text: Column) -> tuple[Column, Column]:
+    return F.substring(text, 1, 1), F.substring(text, -1, 1)
+
+
+def _is_digit(char: Column) -> Column:
+    return char.between("0", "9")
+
+
 def strict_integer(text: Column) -> Column:
     """64-bit integer of ``text`` under :data:`INTEGER_TEXT`; null if it does not
-    match or does not fit in a signed 64-bit integer."""
+    match or does not fit in a signed 64-bit integer.
+
+    Most text skips the regular expression: with spaces trimmed, a value that
+    starts with a sign or digit, ends with a digit and has no underscore is
+    exactly what Spark's integer cast accepts (the cast trims nothing further,
+    and rejects anything else inside). Other text, such as tabs, underscores
+    or junk, goes through the full pattern."""
+    core = F.trim(text)
+    first, last = _edges(core)
+    simple = (F.instr(text, "_") == 0) & (first.isin("+", "-") | _is_digit(first)) & _is_digit(last)
     digits = F.regexp_replace(text, r"[\s_]", "")
-    return F.when(text.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
+    exact = F.when(text.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
+    return F.when(simple, core.try_cast("bigint")).otherwise(exact)
 
 
 def plain_integer(text: Column) -> Column:
-    """64-bit integer of ``text`` under :data:`PLAIN_INTEGER_TEXT`, else null."""
-    return F.when(text.rlike(PLAIN_INTEGER_TEXT), text.try_cast("bigint"))
+    """64-bit integer of ``text`` under :data:`PLAIN_INTEGER_TEXT`, else null.
+    A sign or digit first and a digit last leave the cast nothing to trim."""
+    first, last = _edges(text)
+    return F.when((first.isin("+", "-") | _is_digit(first)) & _is_digit(last), text.try_cast("bigint"))
 
 
 def finite_double(text: Column) -> Column:
     """Double of ``text`` under :data:`DECIMAL_TEXT`; null when the text does not
-    match or the value overflows to an infinity."""
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    match or the value overflows to an infinity.
+
+    Text that starts with a sign, dot or digit, ends with a dot or digit and
+    holds no ``x`` is cast: that rules out padding, NaN and infinity words,
+    float-type suffixes and hexadecimal forms, so the cast accepts exactly the
+    pattern. Any other text cannot match it."""
+    first, last = _edges(text)
+    simple = (
+        (first.isin("+", "-", ".") | _is_digit(first))
+        & (_is_digit(last) | (last == "."))
+        & (F.instr(text, "x") == 0)
+        & (F.instr(text, "X") == 0)
+    )
+    value = F.when(simple, text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 

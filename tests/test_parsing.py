@@ -42,6 +42,8 @@ def test_empty_line_has_fewer_than_four_fields(spark):
         ("10", 10), (" 3 ", 3), ("-4", -4), ("+6", 6), ("1_0", 10), ("9223372036854775807", 2**63 - 1),
         ("-9223372036854775808", -(2**63)), ("9223372036854775808", None), ("1.5", None), ("", None),
         ("NaN", None), ("0x1F", None), ("1__0", None), ("_1", None), ("٣", None), ("soon", None),
+        ("\t5\n", 5), ("\x017", None), ("7\x7f", None), (" +1_000 ", 1000), ("1 2", None), ("+", None),
+        ("-", None), ("   ", None), ("1_", None), ("12\x00", None), ("-9_223_372_036_854_775_808", -(2**63)),
     ],
 )
 def test_strict_integer(spark, text, expected):
@@ -50,10 +52,20 @@ def test_strict_integer(spark, text, expected):
 
 @pytest.mark.parametrize(
     "text, ok", [("45.13", True), ("-93.5", True), ("1e3", True), ("79", True), ("NaN", False), ("Infinity", False),
-                 ("1e999", False), ("", False), ("fast", False), (" 5", False), (".5", True)]
+                 ("1e999", False), ("", False), ("fast", False), (" 5", False), (".5", True), ("5.", True),
+                 (".", False), ("1.5d", False), ("1.5f", False), ("0x1p3", False), ("1e", False), ("1e+5", True),
+                 ("+.5", True), ("1.2.3", False), ("5 ", False), ("-inf", False), ("1_0", False), ("--5", False)]
 )
 def test_finite_double(spark, text, ok):
     assert (_lines(spark, [text]).select(finite_double(F.col("value"))).first()[0] is not None) == ok
+    assert (bf.finite(text) is not None) == ok
+
+
+@pytest.mark.parametrize("text, expected", [("2", 2), ("-3", -3), ("+4", 4), (" 5", None), ("x", None), ("1.0", None), ("", None)])
+def test_plain_integer(spark, text, expected):
+    from eventide.functions.numbers import plain_integer
+
+    assert _lines(spark, [text]).select(plain_integer(F.col("value"))).first()[0] == expected
 
 
 # Made-up game lines covering each acceptance rule.
