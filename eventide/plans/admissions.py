@@ -24,7 +24,7 @@ from eventide.functions.times import (
 from eventide.operators.partitions import range_partition_id
 from eventide.operators.records import ACCEPTED, parse_admission_lines
 from eventide.operators.schema import TableSchema
-from eventide.session import use_utc
+from eventide.session import shared_root, use_utc
 from eventide.sinks.tables import CREATE_NEVER, WRITE_APPEND, write_table
 from eventide.sources.tables import TableRef, read_parquet_table
 
@@ -80,10 +80,15 @@ def hourly_admissions(
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
 ) -> DataFrame:
     """Admissions per window appended to ``target``, which must already exist
-    (a missing table or dataset fails the job). Returns the appended rows."""
+    (a missing table or dataset fails the job). Returns the appended rows.
+
+    The counts (one row per window) are checkpointed to the shared folder
+    first, so the append and the returned rows read them instead of parsing
+    the lines again."""
     use_utc(spark)
+    shared_root(spark)
     parsed = parse_admission_lines(lines)
-    counts = admissions_per_window(parsed.accepted, start, stop, window_minutes)
+    counts = admissions_per_window(parsed.accepted, start, stop, window_minutes).checkpoint(eager=True)
     write_table(counts, target, ADMISSIONS_TABLE_SCHEMA, create=CREATE_NEVER, write=WRITE_APPEND)
     parsed.log_rejected(target.name)
     return counts
