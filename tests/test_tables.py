@@ -100,3 +100,15 @@ def test_table_ref_parsing():
     ref = TableRef.parse("proj:hospital.patients")
     assert (ref.project, ref.dataset, ref.table) == ("proj", "hospital", "patients")
     assert ref.name == "`proj_hospital`.`patients`"
+
+
+def test_literal_rows_written_to_a_new_table(spark):
+    from eventide.sources.rows import create_rows
+
+    # Two made-up patients.
+    rows = [{"patient_name": "Ann Lee", "age": 40}, {"patient_name": "Bo Chan", "age": 7}]
+    ref = _ref()
+    write_table(create_rows(spark, rows, SCHEMA), ref, SCHEMA, create=CREATE_IF_NEEDED, write=WRITE_TRUNCATE)
+    assert _content(spark, ref) == [("Ann Lee", 40), ("Bo Chan", 7)]
+    with pytest.raises(Exception):
+        create_rows(spark, [{"patient_name": "No Age"}], SCHEMA).collect()
