@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.schema import TableSchema, required_field_report
+from eventide.operators.schema import TableSchema, is_required_violation, required_field_report
 from eventide.session import run_folder, run_suffix, use_utc
 from eventide.sinks.tables import (
     CREATE_IF_NEEDED,
@@ -22,7 +22,7 @@ from eventide.sinks.tables import (
     WRITE_APPEND,
     WRITE_EMPTY,
     WRITE_TRUNCATE,
-    TableMissingError,
+    TableNotEmptyError,
     write_table,
 )
 from eventide.sources.tables import TableRef, read_parquet_table, read_table
@@ -62,7 +62,9 @@ def write_batches(
     staging_dir: str | None = None,
 ) -> list[BatchOutcome]:
     """Apply each batch in ascending ``batch_id`` to ``target``; returns what
-    happened to every batch. A missing table under create-never stops the job."""
+    happened to every batch. A batch with a REQUIRED null, or refused by
+    write-if-empty, leaves the table as it was and the job goes on; a missing
+    table under create-never, or any other failure, stops the job."""
     spark = batches.sparkSession
     staging_dir = staging_dir or run_folder(spark, "patient_batches")
     batches.write.partitionBy("batch_id").parquet(staging_dir)
@@ -74,10 +76,14 @@ def write_batches(
         try:
             write_table(rows, target, schema, create=create, write=write)
             outcomes.append(BatchOutcome(batch_id, True))
-        except TableMissingError:
-            raise
-        except Exception as error:  # a refused or failed batch leaves the table as it was
-            outcomes.append(BatchOutcome(batch_id, False, str(error).splitlines()[0][:200]))
+        except TableNotEmptyError as refused:
+            outcomes.append(BatchOutcome(batch_id, False, str(refused)))
+        except Exception as error:
+            # A REQUIRED null fails this batch alone; any other failure stops
+            # the job rather than being mistaken for a bad batch.
+            if not is_required_violation(error):
+                raise
+            outcomes.append(BatchOutcome(batch_id, False, f"batch {batch_id} has a null in a REQUIRED field"))
     return outcomes
 
 
