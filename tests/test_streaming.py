@@ -85,3 +85,30 @@ def test_replayed_batch_overwrites_its_own_partition(spark):
     write_batch_partition(rows, 1, folder)
     write_batch_partition(rows, 1, folder)
     assert spark.read.parquet(folder).count() == 2
+
+
+def test_readings_later_than_the_allowed_delay_are_dropped(spark):
+    from eventide.plans.lanes import default_window_millis
+
+    base = run_folder(spark, "late_readings").replace("file:", "")
+    # Made-up messages of one sensor: reading times in seconds after 06:00,
+    # one batch each. Late rows are judged against the watermark of the batch
+    # before, so the reading from the past comes two batches after 300 s.
+    batches = [[("a", 100, 50.0)], [("b", 300, 70.0)], [("d", 290, 80.0)], [("c", 150, 90.0)]]
+    for i, rows in enumerate(batches):
+        path = f"{base}/in/{i:03d}"
+        frame = spark.createDataFrame(
+            [(mid, f"2026-03-02 06:{s // 60:02d}:{s % 60:02d}.000,45.1,-93.2,H1,N,1,{speed}") for mid, s, speed in rows],
+            "message_id string, value string",
+        ).select("message_id", F.to_timestamp(F.lit("2026-03-02 07:00:00")).alias("publish_time"), "value")
+        frame.coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    size_ms, slide_ms = default_window_millis()
+    stream = file_stream(spark, f"{base}/in", "message_id string, publish_time timestamp, value string", max_files_per_trigger=1)
+    rows = streams.sensor_window_rows(streams.sensor_speed_stream(stream, size_ms, slide_ms, delay="60 seconds", time_col="timestamp"))
+    run_to_end(start_stream(rows, f"{base}/checkpoint", batch_log_writer(f"{base}/log")))
+    final = latest_updates(spark, f"{base}/log", ["sensorId", "window_start"])
+    got = {(r.window_start.minute * 60 + r.window_start.second): r.speed for r in final.collect()}
+    # 150 s arrives once late rows are judged against 300 s - 60 s: dropped.
+    assert got == {60: 50.0, 90: 50.0, 240: 80.0, 270: 75.0, 300: 70.0}
