@@ -42,14 +42,17 @@ def use_utc(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """Root of the shared work folder; sets the checkpoint dir only when unset."""
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None)
+    if root and not context.getCheckpointDir():
+        # The cluster's folder, registered for DataFrame.checkpoint().
+        context.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_eventide_work"
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
+        context.setCheckpointDir(root + "/rdd")
     return root.rstrip("/")
 
 
