@@ -105,7 +105,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host_column: str =
         F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent
     )
     measured = stored(text_measures(docs, host_column).withColumn("base_failed", failed), "host_rules")
-    verdicts = host_verdicts(measured, rules).select("host", "failure_rate", "host_kept")
+    # Stored, so that the join may split the rows of a host that holds very many.
+    verdicts = stored(host_verdicts(measured, rules).select("host", "failure_rate", "host_kept"), "host_rules")
     kept = ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))
     return measured.join(verdicts, "host", "left").withColumn("kept", kept).drop("host_kept")
 

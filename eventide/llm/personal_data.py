@@ -162,7 +162,7 @@ def find_personal_data(docs: DataFrame, settings: Disclosure = Disclosure()) ->
     end, disclosure``). Both are empty for a missing or empty text."""
     found = stored(base_spans(docs).withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal_data")
     near = stored(nearby_terms(found, settings.reach), "personal_data")
-    telling = near.join(disclosing_terms(docs, near, settings), ["entity", "term"])
+    telling = near.join(stored(disclosing_terms(docs, near, settings), "personal_data"), ["entity", "term"])
     spans = (
         telling.groupBy("doc_id", "text_key", "start", "end")
         .agg(F.max("disclosure").alias("disclosure"))
