@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.texts import documents, whole_text
@@ -54,18 +54,19 @@ def text_chunks(text: str) -> Iterator[np.ndarray]:
 
 
 def training_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
-    """At most ``docs_per_language`` labelled texts of each language, chosen by
-    the hash of their ids. The choice reads no text: it is made on ids first."""
+    """About ``docs_per_language`` labelled texts of each language, or all if it
+    has fewer, chosen by the hash of their ids. Only the share to take of each
+    language goes to the tasks, so no text is shuffled."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = F.xxhash64("doc_id")
-    ranked = labelled.select("lang", order.alias("at")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("at")))
-    last = ranked.filter(F.col("rank") <= docs_per_language).groupBy("lang").agg(F.max("at").alias("last"))
-    return labelled.join(last, "lang").filter(order <= F.col("last")).select("lang", "text")
+    shares = labelled.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    return labelled.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").filter(place < F.col("share")).select("lang", "text")
 
 
 def train(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5) -> LanguageModel:
-    """Fit to a bounded sample of the rows of ``docs`` that have ``lang`` and
-    ``text``. Without such rows the model knows no language."""
+    """Fit to the rows of ``docs`` that have ``lang`` and ``text``, or to a
+    sample of about ``docs_per_language`` where a language has more. Without
+    such rows the model knows no language."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
