@@ -62,6 +62,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"),
         F.count("*").alias("group_size"),
     )
+    groups = stored(groups, "exact_copies")  # the join may then split the rows of a large group
     sha = F.lower(F.hex("digest")).alias("text_sha256")
     grouped = suspects.join(groups, "digest").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), sha
