@@ -112,3 +112,37 @@ def test_readings_later_than_the_allowed_delay_are_dropped(spark):
     got = {(r.window_start.minute * 60 + r.window_start.second): r.speed for r in final.collect()}
     # 150 s arrives once late rows are judged against 300 s - 60 s: dropped.
     assert got == {60: 50.0, 90: 50.0, 240: 80.0, 270: 75.0, 300: 70.0}
+
+
+def _land(folder: str, name: str, frame, modified: int) -> None:
+    """Write ``frame`` as one arriving file with the given modification time."""
+    path = f"{folder}/{name}"
+    frame.coalesce(1).write.parquet(path)
+    for file in os.listdir(path):
+        os.utime(os.path.join(path, file), (modified, modified))
+
+
+def test_files_much_older_than_the_newest_are_read(spark):
+    base = run_folder(spark, "old_files").replace("file:", "")
+    for i, age_days in enumerate([0, 30, 400]):
+        _land(f"{base}/in", str(i), spark.createDataFrame([(10**i,)], "v long"), 1_700_000_000 - age_days * 86_400)
+        query = start_stream(file_stream(spark, f"{base}/in", "v long"), f"{base}/checkpoint", batch_log_writer(f"{base}/log"), output_mode="append")
+        run_to_end(query)
+    assert sorted(r.v for r in spark.read.parquet(f"{base}/log").collect()) == [1, 10, 100]
+
+
+def test_reading_behind_the_watermark_counts_while_its_window_is_open(spark):
+    """Made-up messages of one sensor by publish second, one file each; 95 s
+    arrives after 100 s and twice, with window [60, 120) still open."""
+    from eventide.plans.lanes import default_window_millis
+
+    base = run_folder(spark, "open_windows").replace("file:", "")
+    for i, (mid, second, speed) in enumerate([("a", 100, 10.0), ("x", 101, 20.0), ("b", 95, 60.0), ("b", 95, 60.0), ("z", 900, 1.0), ("z2", 901, 1.0)]):
+        frame = spark.createDataFrame([(mid, f"2026-03-02 06:00:00.000,45.1,-93.2,H1,N,1,{speed}")], "message_id string, value string")
+        _land(f"{base}/in", f"{i:03d}", frame.select("message_id", F.timestamp_seconds(F.lit(second)).alias("publish_time"), "value"), 1_700_000_000 + i)
+    size_ms, slide_ms = default_window_millis()
+    stream = file_stream(spark, f"{base}/in", "message_id string, publish_time timestamp, value string", max_files_per_trigger=1)
+    windowed = streams.sensor_speed_stream(stream, size_ms, slide_ms, delay=streams.CLOSE_AT_WINDOW_END)
+    run_to_end(start_stream(windowed, f"{base}/checkpoint", batch_log_writer(f"{base}/log"), output_mode="append"))
+    got = {r.window_start.minute * 60 + r.window_start.second: (r.speed, r.readings) for r in spark.read.parquet(f"{base}/log").collect()}
+    assert got == {60: (30.0, 3), 90: (30.0, 3)}
