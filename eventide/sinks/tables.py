@@ -9,8 +9,9 @@ A write that fails leaves the table as it was. Rows are conformed to the
 schema, with REQUIRED fields checked inside the job, so a null fails the job
 that carries it. An append or write-if-empty goes straight into the table:
 its files become visible only when the whole job commits. A truncating write
-is staged first, because Spark removes the old files of an overwrite before
-the job runs; only a complete, validated staging copy replaces the rows.
+puts the new rows into a folder of their own and then points the table there:
+whatever fails before that last step, the table still has its old rows. The
+folder of the old rows is left as it is, also for readers that still use it.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ def ensure_dataset(spark: SparkSession, ref: TableRef) -> None:
 
 def table_location(spark: SparkSession, ref: TableRef) -> str:
     """Where a table created by this library keeps its files: under the shared
-    root, so a table outlives the session that made it even when the catalog
-    does not, and a later session finds the same rows again."""
+    root, so appended rows outlive the session that made them even when the
+    catalog does not. Once its rows are replaced, only the catalog knows where
+    a table is."""
     return f"{shared_root(spark)}/warehouse/{ref.database}/{ref.table}"
 
 
@@ -83,18 +85,21 @@ def write_table(
     if write == WRITE_EMPTY and not target.isEmpty():
         raise TableNotEmptyError(f"table {ref.name} already has rows")
     rows = conform(df, declared)
-    if write != WRITE_TRUNCATE:
+    if write == WRITE_TRUNCATE:
+        replace_rows(rows.select(*target.columns), ref)
+    else:
         rows.select(*target.columns).write.insertInto(ref.name, overwrite=False)
-        return
-    staging = TableRef(ref.project, ref.dataset, f"_staging_{ref.table}_{run_suffix()}")
-    # Validation happens while the staging copy is written; the target is
-    # untouched if a REQUIRED check or anything else fails here.
-    rows.write.format("parquet").saveAsTable(staging.name)
-    try:
-        ordered = spark.table(staging.name).select(*target.columns)
-        ordered.write.insertInto(ref.name, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging.name}")
+
+
+def replace_rows(rows: DataFrame, ref: TableRef) -> None:
+    """Write ``rows`` once, then make them the contents of an unpartitioned table."""
+    spark = rows.sparkSession
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{ref.database}.{ref.table}")):
+        raise ValueError(f"{ref.name} is partitioned; replace its partitions instead")
+    location = f"{table_location(spark, ref)}_{run_suffix()}"
+    rows.write.parquet(location)
+    spark.sql(f"ALTER TABLE {ref.name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(ref.name)
 
 
 def insert_select(spark: SparkSession, ref: TableRef, select_sql: str) -> None:

@@ -112,3 +112,24 @@ def test_literal_rows_written_to_a_new_table(spark):
     assert _content(spark, ref) == [("Ann Lee", 40), ("Bo Chan", 7)]
     with pytest.raises(Exception):
         create_rows(spark, [{"patient_name": "No Age"}], SCHEMA).collect()
+
+
+@pytest.mark.parametrize("step", ["write", "location"])
+def test_replace_that_fails_at_any_step_keeps_old_rows(spark, monkeypatch, step):
+    ref = _ref()
+    write_table(_rows(spark, OLD), ref, SCHEMA, write=WRITE_TRUNCATE)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as patch:
+        if step == "write":
+            patch.setattr(type(spark.range(1).write), "parquet", fail)
+        else:
+            real = type(spark).sql
+            patch.setattr(type(spark), "sql", lambda self, text, *a, **k: fail() if "SET LOCATION" in text else real(self, text, *a, **k))
+        with pytest.raises(RuntimeError, match="disk full"):
+            write_table(_rows(spark, NEW), ref, SCHEMA, write=WRITE_TRUNCATE)
+    assert sorted(map(tuple, spark.table(ref.name).collect())) == sorted(OLD)
+    write_table(_rows(spark, NEW), ref, SCHEMA, write=WRITE_TRUNCATE)
+    assert sorted(map(tuple, spark.table(ref.name).collect())) == sorted(NEW)
