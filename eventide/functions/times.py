@@ -13,16 +13,15 @@ MINUTE_FORMAT = "%Y-%m-%d-%H-%M"
 WINDOW_LABEL_PATTERN = "yyyy-MM-dd-HH-mm"
 WINDOW_START_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # Reading times inside lane messages: date, time and an optional fraction.
-READING_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$"
+READING_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 MILLIS_PER_MINUTE = 60_000
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 86_400_000
-# Instants a Spark timestamp can hold, in epoch milliseconds (years 1-9999 keep
-# formatting and date parts well defined).
-MIN_MILLIS = -62_135_596_800_000
-MAX_MILLIS = 253_402_300_799_999
+# Instants a Spark timestamp can hold: 64-bit microseconds, here in milliseconds.
+MAX_MILLIS = (2**63 - 1) // 1000
+MIN_MILLIS = -MAX_MILLIS
 
 
 def parse_minute(text: str) -> int:
@@ -44,8 +43,10 @@ def bucket_start_millis(millis: Column, size_ms: int, offset_ms: int = 0) -> Col
 
 
 def parse_reading_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.fraction]`` in UTC to a timestamp, else null."""
-    return F.when(text.rlike(READING_TIME_TEXT), text.try_cast("timestamp"))
+    """``yyyy-MM-dd HH:mm:ss[.fraction]`` in UTC to a timestamp, else null; of the
+    fraction, microseconds count."""
+    microseconds = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+$", "$1")
+    return F.when(text.rlike(READING_TIME_TEXT), microseconds.try_cast("timestamp"))
 
 
 def parse_date(text: Column) -> Column:

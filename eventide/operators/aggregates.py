@@ -31,35 +31,6 @@ def as_bigint(total: Column) -> Column:
     return total.cast("bigint")
 
 
-# Fixed-point units per 1.0 for exact means: nine decimal places.
-MEAN_UNITS = 1_000_000_000
-# Largest magnitude the exact path takes (units then fit in a long).
-_EXACT_LIMIT = 1e9
-
-
-def exact_mean(values: Column) -> Column:
-    """Unweighted mean that does not depend on the order rows are summed in.
-
-    Each value is taken in fixed point (nine decimals) and the units are summed
-    as 64-bit integers, which is exact and cheaper than a double or decimal
-    sum; the total is divided by the count in double precision. Reruns give
-    identical bits. A group whose units would overflow, or holding a value of
-    1e9 or more, falls back to a plain double average."""
-    units = F.round(values * F.lit(float(MEAN_UNITS))).cast("long")
-    in_range = F.abs(values) < _EXACT_LIMIT
-    fixed = F.try_sum(F.when(in_range, units)).cast("double") / F.lit(float(MEAN_UNITS)) / F.count(values)
-    return F.when(F.max(F.abs(values)) < _EXACT_LIMIT, F.coalesce(fixed, F.avg(values))).otherwise(F.avg(values))
-
-
-def mean_per_key(df: DataFrame, keys: list[str], value: str = "speed", alias: str = "speed") -> DataFrame:
-    """Unweighted mean of ``value`` per key."""
-    return df.groupBy(*keys).agg(exact_mean(F.col(value)).alias(alias))
-
-
-def count_per_key(df: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key, all columns unchanged.
 

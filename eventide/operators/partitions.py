@@ -43,10 +43,3 @@ def range_partition_id(value: Column, start: int, end: int, interval: int, null_
 def ingestion_day(load_time: Column) -> Column:
     """Load time truncated to its UTC day, as a timestamp at 00:00."""
     return F.date_trunc("day", load_time)
-
-
-def day_ids_between(start: date, end: date) -> tuple[str, str]:
-    """Partition-id bounds (inclusive) that a ``start <= day <= end`` filter
-    implies; ids sort like the days they name and both special ids sort after
-    every digit string, so a string range prunes exactly."""
-    return start.strftime("%Y%m%d"), end.strftime("%Y%m%d")

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from eventide.operators.aggregates import latest_per_key
 from eventide.operators.partitions import (
     INGESTION_TIME,
-    day_ids_between,
     day_partition_id,
     ingestion_day,
     range_partition_id,
@@ -83,25 +82,27 @@ def with_day_partition(census: DataFrame) -> DataFrame:
     )
 
 
-def read_day_partitioned(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Read a day-partitioned census folder; a ``start <= count_date <= end``
-    filter also restricts ``partition_id``, so only those directories are read."""
+def write_day_partitioned(census: DataFrame, folder: str) -> None:
+    """One partition per day and the two special ones. Each holds a directory
+    per ``count_date``, so that a filter on the date itself selects what is
+    read, also among the dates outside the daily range."""
+    write_partitioned_files(with_day_partition(census), folder, "partition_id", "count_date")
+
+
+def read_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder written by :func:`write_day_partitioned`."""
     schema = T.StructType(CENSUS_SCHEMA.fields + [T.StructField("partition_id", T.StringType())])
-    df = spark.read.schema(schema).parquet(folder)
-    if start is not None or end is not None:
-        lo, hi = day_ids_between(start or DAY_PARTITION_START, end or DAY_PARTITION_END)
-        df = df.where(F.col("partition_id").between(lo, hi))
-        if start is not None:
-            df = df.where(F.col("count_date") >= F.lit(start))
-        if end is not None:
-            df = df.where(F.col("count_date") <= F.lit(end))
-    return df
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
 def restatements_per_hospital(census: DataFrame) -> DataFrame:
-    """Per hospital string: ward-days reported, reports, and reports that
-    restate a ward-day already reported (all reports beyond the first)."""
-    per_day = census.groupBy("hospital", "ward_id", "count_date").agg(F.count(F.lit(1)).alias("n"))
+    """Per hospital: dated ward-days, their reports, and the reports beyond the
+    first of each ward-day. A hospital spelt with other case or spaces is the
+    same one; reports without a date restate nothing and are left out."""
+    name = F.trim(F.regexp_replace(F.upper("hospital"), " +", " "))
+    per_day = census.filter("count_date is not null").groupBy("ward_id", "count_date").agg(
+        F.min(name).alias("hospital"), F.count(F.lit(1)).alias("n")
+    )
     return per_day.groupBy("hospital").agg(
         F.count(F.lit(1)).alias("ward_days"),
         F.sum("n").alias("reports"),
@@ -165,7 +166,7 @@ def partition_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census in one partition per count_date day plus the two special ones."""
     use_utc(spark)
     folder = run_folder(spark, "partition_by_date")
-    write_partitioned_files(with_day_partition(ward_census(spark, tables_dir)), folder, "partition_id")
+    write_day_partitioned(ward_census(spark, tables_dir), folder)
     return read_day_partitioned(spark, folder)
 
 
@@ -192,16 +193,21 @@ def keyed_export_import_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     imported = spark.read.schema(CENSUS_SCHEMA).parquet(folder)
+    # Each task writes one bucket; else every task would write a file of each.
+    imported = imported.repartition(buckets, "report_id")
     imported.write.bucketBy(buckets, "report_id").sortBy("report_id").format("parquet").saveAsTable(target.name)
     return spark.table(target.name)
 
 
 def keyed_sequence_file_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the census as key/value sequence files and import it back."""
+    """Export the census as key/value sequence files and import them into a new table."""
     use_utc(spark)
     folder = run_folder(spark, "keyed_sequence_files")
     export_sequence_files(ward_census(spark, tables_dir), "report_id", folder)
-    return import_sequence_files(spark, folder, "report_id", CENSUS_SCHEMA)
+    target = TableRef("eventide", f"import_{run_suffix()}", "ward_census")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}`")
+    import_sequence_files(spark, folder, "report_id", CENSUS_SCHEMA).write.format("parquet").saveAsTable(target.name)
+    return spark.table(target.name)
 
 
 def bulk_insert_recorded_since(spark: SparkSession, target: TableRef, source_view: str, since: str) -> DataFrame:
@@ -255,5 +261,6 @@ SELECT {_CENSUS_ROWS_SQL} FROM ward_census
 WHERE count_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'"""
 CENSUS_RESTATEMENTS_SQL = """
 SELECT hospital, count(*) AS ward_days, CAST(sum(n) AS BIGINT) AS reports, CAST(sum(n - 1) AS BIGINT) AS restatements
-FROM (SELECT hospital, ward_id, count_date, count(*) AS n FROM ward_census GROUP BY hospital, ward_id, count_date)
+FROM (SELECT min(trim(regexp_replace(upper(hospital), ' +', ' ', 'g'))) AS hospital, count(*) AS n
+      FROM ward_census WHERE count_date IS NOT NULL GROUP BY ward_id, count_date)
 GROUP BY hospital"""

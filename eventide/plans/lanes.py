@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import finite_double_sql as _dec_sql
 from eventide.functions.numbers import shortest_decimal
-from eventide.operators.aggregates import exact_mean
 from eventide.operators.records import (
     READING_COLUMNS,
     SENSOR_COLUMNS,
@@ -60,8 +59,12 @@ def windowed_sensor_speeds(
     time_col: str = "publish_time",
 ) -> DataFrame:
     """Mean speed and reading count per sensor and sliding window."""
-    per_window = readings.groupBy(time_window(time_col, size_ms, slide_ms), *SENSOR_COLUMNS).agg(
-        exact_mean(F.col("speed")).alias("speed"), F.count(F.lit(1)).alias("readings")
+    return sensor_speeds_by(readings, time_window(time_col, size_ms, slide_ms))
+
+
+def sensor_speeds_by(readings: DataFrame, window: Column | str) -> DataFrame:
+    per_window = readings.groupBy(window, *SENSOR_COLUMNS).agg(
+        F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
     )
     return window_bounds(per_window)
 
@@ -114,9 +117,11 @@ def highway_average_speeds_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Mean speed per highway and direction over all lanes, per sliding window."""
     use_utc(spark)
     size_ms, slide_ms = default_window_millis()
-    readings = valid_readings(lane_messages(spark, tables_dir))
+    # Copies are removed from the columns in use only, which is what is shuffled.
+    accepted = parse_lane_messages(lane_messages(spark, tables_dir)).accepted
+    readings = distinct_messages(accepted.select("message_id", "publish_time", "highway", "direction", "speed"))
     per_window = readings.groupBy("highway", "direction", time_window("publish_time", size_ms, slide_ms)).agg(
-        exact_mean(F.col("speed")).alias("speed"), F.count(F.lit(1)).alias("readings")
+        F.avg("speed").alias("speed"), F.count(F.lit(1)).alias("readings")
     )
     return window_bounds(per_window).select(
         "highway", "direction", "window_start", "window_end", "speed", "readings"
@@ -128,7 +133,7 @@ def hourly_sensor_speeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     readings = valid_readings(lane_messages(spark, tables_dir))
     hourly = readings.groupBy(*SENSOR_COLUMNS, F.date_trunc("hour", "timestamp").alias("window_start")).agg(
-        exact_mean(F.col("speed")).alias("speed"),
+        F.avg("speed").alias("speed"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
         F.count(F.lit(1)).alias("readings"),
@@ -171,7 +176,7 @@ WITH messages AS (SELECT DISTINCT message_id, publish_time, value FROM lane_mess
 split AS (SELECT *, string_split(value, ',') AS f FROM messages),
 typed AS (
   SELECT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time, value,
-         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\\.[0-9]{{1,9}})?')
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\\.[0-9]+)?')
               THEN TRY_CAST(f[1] AS TIMESTAMP) END AS ts,
          {_dec_sql('f[2]')} AS latitude, {_dec_sql('f[3]')} AS longitude, f[4] AS highway, f[5] AS direction,
          CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS lane,
@@ -187,7 +192,6 @@ readings AS (
                    CAST(lane AS VARCHAR)) AS sensor_id
   FROM classified WHERE ok)
 """
-_EXACT_MEAN_SQL = "CAST(sum(CAST(speed AS DECIMAL(38,9))) AS DOUBLE) / count(speed)"
 
 
 def _sliding(size_ms: int, slide_ms: int) -> str:
@@ -205,26 +209,26 @@ LANE_MESSAGE_REJECTS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
 SELECT message_id, publish_time, value FROM classified WHERE NOT ok"""
 AVERAGE_SPEEDS_BACKFILL_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
 SELECT epoch_ms(ws + 60000) AS timestamp, latitude, longitude, highway, direction, lane,
-       {_EXACT_MEAN_SQL} AS speed, sensor_id AS sensorId
+       avg(speed) AS speed, sensor_id AS sensorId
 FROM {_sliding(60_000, 30_000)}
 GROUP BY ws, latitude, longitude, highway, direction, lane, sensor_id"""
 SENSOR_WINDOW_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
 SELECT sensor_id AS sensorId, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
-       {_EXACT_MEAN_SQL} AS speed
+       avg(speed) AS speed
 FROM {_sliding(60_000, 30_000)}
 GROUP BY ws, sensor_id"""
 SCALED_AVERAGE_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
 SELECT sensor_id AS sensorId, epoch_ms(ws) AS window_start, epoch_ms(ws + 120000) AS window_end,
-       {_EXACT_MEAN_SQL} AS speed, count(*) AS readings
+       avg(speed) AS speed, count(*) AS readings
 FROM {_sliding(120_000, 60_000)}
 GROUP BY ws, sensor_id"""
 HIGHWAY_AVERAGE_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
 SELECT highway, direction, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
-       {_EXACT_MEAN_SQL} AS speed, count(*) AS readings
+       avg(speed) AS speed, count(*) AS readings
 FROM {_sliding(60_000, 30_000)}
 GROUP BY highway, direction, ws"""
 HOURLY_SENSOR_SPEEDS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
-SELECT sensor_id AS sensorId, date_trunc('hour', ts) AS window_start, {_EXACT_MEAN_SQL} AS speed,
+SELECT sensor_id AS sensorId, date_trunc('hour', ts) AS window_start, avg(speed) AS speed,
        min(speed) AS min_speed, max(speed) AS max_speed, count(*) AS readings
 FROM readings GROUP BY sensor_id, date_trunc('hour', ts)"""
 SENSOR_MESSAGE_COUNTS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """

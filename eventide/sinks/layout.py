@@ -21,9 +21,10 @@ def rebalanced(df: DataFrame, partition_column: str) -> DataFrame:
     return df.hint("rebalance", partition_column)
 
 
-def write_partitioned_files(df: DataFrame, folder: str, partition_column: str) -> None:
-    """Parquet files under ``<folder>/<column>=<value>/`` directories."""
-    rebalanced(df, partition_column).write.partitionBy(partition_column).parquet(folder)
+def write_partitioned_files(df: DataFrame, folder: str, partition_column: str, *within: str) -> None:
+    """Parquet files under ``<folder>/<column>=<value>/`` directories, with a
+    level for each further column ``within`` them."""
+    df.hint("rebalance", partition_column, *within).write.partitionBy(partition_column, *within).parquet(folder)
 
 
 def save_partitioned_table(df: DataFrame, ref: TableRef, partition_column: str) -> None:

@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 
 INTEGER = re.compile(r"^\s*[+-]?[0-9]+(?:_[0-9]+)*\s*$", re.ASCII)
 DECIMAL = re.compile(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
-READING_TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?$")
+READING_TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?$")
 DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 PLAIN_INTEGER = re.compile(r"^[+-]?[0-9]+$")
 

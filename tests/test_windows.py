@@ -71,3 +71,27 @@ def test_row_on_slide_boundary_of_odd_size_falls_in_three_windows(spark):
         "publish_time timestamp, latitude double, longitude double, highway string, direction string, lane bigint, speed double",
     )
     assert windowed_sensor_speeds(readings, size, slide).count() == 3
+
+
+def test_small_means_keep_their_digits(spark):
+    from eventide.plans.lanes import sensor_speeds_by
+
+    rows = [(1.0, 2.0, "h", "N", 1, speed) for speed in (1e-12, 3e-12)]
+    readings = spark.createDataFrame(rows, "latitude double, longitude double, highway string, direction string, lane long, speed double")
+    window = F.struct(F.lit(0).alias("start"), F.lit(1).alias("end")).alias("window")
+    assert sensor_speeds_by(readings, window).first()["speed"] == 2e-12
+
+
+def test_times_beyond_year_9999_keep_their_hours_apart(spark):
+    from eventide.functions.times import millis_to_timestamp
+
+    year_10000 = 253_402_300_800_000
+    hours = spark.createDataFrame([(year_10000 + i * 3_600_000,) for i in range(2)], "ms long")
+    assert hours.select(F.count_distinct(millis_to_timestamp(F.col("ms")))).first()[0] == 2
+
+
+def test_reading_times_with_long_fractions(spark):
+    from eventide.functions.times import parse_reading_time
+
+    text = spark.createDataFrame([("2026-03-02 06:00:00.123456789012",)], "t string")
+    assert text.select(parse_reading_time(F.col("t")).cast("string")).first()[0] == "2026-03-02 06:00:00.123456"
