@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,18 @@ def census_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatements_per_hospital(ward_census(spark, tables_dir))
 
 
+def ward_weekly_occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per ward and day, and their mean over the seven days that end
+    there. Only a ward-day's current report counts; days without a usable count
+    are left out of the mean."""
+    use_utc(spark)
+    current = latest_reports(ward_census(spark, tables_dir).filter("count_date is not null")).filter("patient_count >= 0")
+    week = Window.partitionBy("ward_id").orderBy(F.unix_date("count_date")).rangeBetween(-6, 0)
+    return current.select(
+        "ward_id", "count_date", "patient_count", F.avg("patient_count").over(week).alias("mean_patients"), F.count("*").over(week).alias("days")
+    )
+
+
 def patient_counts_from_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """patient_count of every row returned by a SQL query used as the source."""
     use_utc(spark)
@@ -264,3 +276,8 @@ SELECT hospital, count(*) AS ward_days, CAST(sum(n) AS BIGINT) AS reports, CAST(
 FROM (SELECT min(trim(regexp_replace(upper(hospital), ' +', ' ', 'g'))) AS hospital, count(*) AS n
       FROM ward_census WHERE count_date IS NOT NULL GROUP BY ward_id, count_date)
 GROUP BY hospital"""
+WARD_WEEKLY_OCCUPANCY_SQL = f"""
+WITH counts AS (SELECT ward_id, count_date, patient_count FROM ({CENSUS_LATEST_PER_WARD_DAY_SQL}) WHERE count_date IS NOT NULL AND patient_count >= 0)
+SELECT a.ward_id, a.count_date, a.patient_count, avg(b.patient_count) AS mean_patients, count(*) AS days
+FROM counts a JOIN counts b ON a.ward_id = b.ward_id AND b.count_date BETWEEN a.count_date - 6 AND a.count_date
+GROUP BY ALL"""

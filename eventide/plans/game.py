@@ -13,14 +13,14 @@ paths and are the reusable parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.csv import csv_fields_sql as _csv_sql
 from eventide.functions.numbers import strict_integer_sql as _int_sql
 from eventide.functions.text import score_report_line
 from eventide.functions.times import MILLIS_PER_HOUR, millis_to_timestamp
-from eventide.operators.aggregates import as_bigint, sum_per_key
+from eventide.operators.aggregates import as_bigint, exact_sum, sum_per_key
 from eventide.operators.records import ACCEPTED, Parsed, parse_game_lines
 from eventide.operators.schema import TableSchema
 from eventide.operators.windows import tumbling_start
@@ -153,6 +153,52 @@ def game_events_by_day_job(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.schema(schema).parquet(output_dir)
 
 
+# A user's session ends when no event follows within this time.
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playing sessions per user, with their events and score.
+
+    Events in one epoch-aligned slot as long as the gap always belong together,
+    so each slot is summed up before slots are joined to sessions: a user with
+    very many events costs one row per slot."""
+    use_utc(spark)
+    slot = F.floor(F.col("event_ms") / SESSION_GAP_MS)
+    slots = parse_game_lines(game_lines(spark, tables_dir)).accepted.groupBy("user", slot.alias("slot")).agg(
+        F.min("event_ms").alias("first_ms"),
+        F.max("event_ms").alias("last_ms"),
+        F.count(F.lit(1)).alias("n"),
+        exact_sum(F.col("score")).alias("score"),
+    )
+    in_order = Window.partitionBy("user").orderBy("slot")
+    gap = F.col("first_ms").cast("decimal(20,0)") - F.lag("last_ms").over(in_order)
+    sessions = slots.withColumn("starts", F.coalesce(gap >= SESSION_GAP_MS, F.lit(True)).cast("int"))
+    return sessions.withColumn("session", F.sum("starts").over(in_order)).groupBy("user", "session").agg(
+        F.min("first_ms").alias("session_start"),
+        F.max("last_ms").alias("session_end"),
+        F.sum("n").alias("events"),
+        as_bigint(F.sum("score")).alias("total_score"),
+    ).drop("session")
+
+
+def team_scores_without_suspects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total score per team without users who total over 2.5 times the mean."""
+    use_utc(spark)
+    folder = run_folder(spark, "team_scores_without_suspects")
+    sum_per_key(parse_game_lines(game_lines(spark, tables_dir)).accepted, ["user", "team"]).write.parquet(folder)
+    totals = spark.read.parquet(folder)
+    users = totals.agg(F.sum("total_score").alias("score"), F.count_distinct("user").alias("n")).first()
+    user_total = F.sum("total_score").over(Window.partitionBy("user"))
+    suspect = user_total * F.lit(2 * users["n"]) > F.lit(5 * (users["score"] or 0))
+    score = F.col("total_score")
+    return totals.withColumn("suspect", suspect).groupBy("team").agg(
+        as_bigint(F.sum(F.when(~F.col("suspect"), score).otherwise(0))).alias("total_score"),
+        as_bigint(F.sum(F.when(F.col("suspect"), score).otherwise(0))).alias("excluded_score"),
+        F.count_if("suspect").alias("excluded_users"),
+    )
+
+
 # --- reference SQL (DuckDB, over a view named game_lines) -----------------
 
 
@@ -188,3 +234,16 @@ PARSE_ERROR_COUNTS_SQL = CLASSIFIED_GAME_LINES_SQL + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
        count(*) FILTER (WHERE NOT ok) AS rejected
 FROM classified GROUP BY file_name"""
+USER_SESSIONS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+SELECT "user", min(ms) AS session_start, max(ms) AS session_end, count(*) AS events, CAST(sum(score) AS BIGINT) AS total_score
+FROM (SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY ms, starts DESC ROWS UNBOUNDED PRECEDING) AS session
+      FROM (SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY "user" ORDER BY ms) < 1800000 THEN 0 ELSE 1 END AS starts
+            FROM accepted))
+GROUP BY "user", session"""
+TEAM_SCORES_WITHOUT_SUSPECTS_SQL = CLASSIFIED_GAME_LINES_SQL + """
+, users AS (SELECT "user", sum(score) AS total FROM accepted GROUP BY "user"),
+judged AS (SELECT "user", 2 * total * (SELECT count(*) FROM users) > 5 * (SELECT sum(total) FROM users) AS suspect FROM users)
+SELECT team, CAST(coalesce(sum(score) FILTER (NOT suspect), 0) AS BIGINT) AS total_score,
+       CAST(coalesce(sum(score) FILTER (suspect), 0) AS BIGINT) AS excluded_score,
+       count(DISTINCT "user") FILTER (suspect) AS excluded_users
+FROM accepted JOIN judged USING ("user") GROUP BY team"""

@@ -141,6 +141,26 @@ def hourly_sensor_speeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.select(sensor_id().alias("sensorId"), "window_start", "speed", "min_speed", "max_speed", "readings")
 
 
+# Percentiles are off by at most one rank in this many.
+PERCENTILE_ACCURACY = 10_000
+
+
+def reading_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many seconds readings take to reach the topic, per highway and hour
+    of publishing, to choose the delay that a stream should allow."""
+    use_utc(spark)
+    accepted = parse_lane_messages(lane_messages(spark, tables_dir)).accepted
+    readings = distinct_messages(accepted.select("message_id", "publish_time", "highway", "timestamp"))
+    delay = F.unix_micros("publish_time") - F.unix_micros("timestamp")
+    hourly = readings.groupBy("highway", F.date_trunc("hour", "publish_time").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx(delay, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("p"),
+        F.max(delay).alias("longest"),
+    )
+    places = [(F.get("p", i) / 1e6).alias(name) for i, name in enumerate(("p50", "p95", "p99"))]
+    return hourly.select("highway", "window_start", "readings", *places, (F.col("longest") / 1e6).alias("max_delay"))
+
+
 # Rows per clustered file; a task writing a wide range rolls over to a new
 # (still sorted, narrower) file instead of growing one without bound.
 CLUSTER_FILE_ROWS = 5_000_000
@@ -237,3 +257,6 @@ SELECT sensor_id AS sensorId, epoch_ms(publish_us // 60000000 * 60000) AS window
 FROM readings GROUP BY ALL"""
 DISTINCT_MESSAGES_SQL = """
 SELECT DISTINCT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time, value FROM lane_messages"""
+READING_DELAYS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
+SELECT highway, date_trunc('hour', publish_time) AS window_start, list((publish_us - epoch_us(ts)) / 1e6 ORDER BY publish_us - epoch_us(ts)) AS delays
+FROM readings GROUP BY ALL"""
