@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.names import name_key
+from eventide.operators.records import parse_admission_lines
 from eventide.operators.schema import TableSchema, is_required_violation, required_field_report
 from eventide.session import run_folder, run_suffix, use_utc
 from eventide.sinks.tables import (
@@ -90,6 +92,22 @@ def write_batches(
 # --- jobs over a folder of tables ------------------------------------------
 
 
+def patient_admissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions of each patient in the batches, matched by :func:`name_key`.
+
+    Both tables are first reduced to their distinct spellings, so a name that
+    occurs very often is normalised once per task and joined once."""
+    use_utc(spark)
+    patients = patient_batches(spark, tables_dir).select("patient_name").distinct()
+    lines = parse_admission_lines(read_parquet_table(spark, tables_dir, "admission_lines")).accepted
+    spellings = lines.groupBy("name").agg(F.count("*").alias("n"), F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"))
+    admitted = spellings.groupBy(name_key(F.col("name")).alias("name")).agg(
+        F.sum("n").alias("admissions"), F.min("first_ms").alias("first_admission"), F.max("last_ms").alias("last_admission")
+    )
+    names = patients.select(name_key(F.col("patient_name")).alias("name")).distinct().filter("name <> ''")
+    return names.join(admitted, "name", "left").fillna(0, ["admissions"])
+
+
 def patients_required_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return required_check(patient_batches(spark, tables_dir))
