@@ -3,11 +3,14 @@
 An update log keeps every row a stateful query emits, tagged with its
 micro-batch id and written as that batch's own partition. A batch that is
 replayed after a failure overwrites its partition, so it never counts twice.
-The current answer is the last update per key (:func:`latest_updates`).
+The current answer is the last update per key (:func:`latest_updates`). Every so
+many batches the log also takes a snapshot of it, so that a read goes through
+one snapshot and the batches after it, however long the stream has run.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +19,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.aggregates import latest_per_key
 
-BATCH_ID = "batch_id"
+BATCH_ID, KIND = "batch_id", "kind"
+UPDATES, SNAPSHOT = "updates", "snapshot"
+SNAPSHOT_EVERY = 20
 
 
-def write_batch_partition(rows: DataFrame, batch_id: int, folder: str) -> None:
-    """Write one micro-batch as partition ``batch_id=<id>`` of ``folder``,
-    replacing what an earlier attempt of the same batch wrote."""
+def write_batch_partition(rows: DataFrame, batch_id: int, folder: str, kind: str = UPDATES) -> None:
+    """Write one micro-batch, or the snapshot up to it, as a partition of
+    ``folder``, replacing what an earlier attempt of the same batch wrote."""
     (
-        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        rows.withColumns({KIND: F.lit(kind), BATCH_ID: F.lit(batch_id).cast("bigint")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
+        .partitionBy(KIND, BATCH_ID)
         .parquet(folder)
     )
 
 
-def batch_log_writer(folder: str) -> Callable[[DataFrame, int], None]:
+def batch_log_writer(
+    folder: str, keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """Handler that logs each micro-batch in ``folder``. With ``keys`` it takes a
+    snapshot of the last update per key after every ``snapshot_every`` batches."""
+
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch_partition(rows, batch_id, folder)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            write_batch_partition(latest_updates(rows.sparkSession, folder, keys), batch_id, folder, SNAPSHOT)
 
     return write
 
@@ -71,11 +83,23 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+    """Every logged row with its batch id."""
+    return spark.read.parquet(folder).where(F.col(KIND) == UPDATES).drop(KIND)
+
+
+def recent_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest finished snapshot and the batches after it.
+
+    A snapshot is finished once a later batch is in the log, since batches run
+    one after another; one that a failure cut short is never read."""
+    log = spark.read.parquet(folder)
+    written = {re.search(rf"/{KIND}=(\w+)/{BATCH_ID}=(\d+)/", path).groups() for path in log.inputFiles()}
+    last_batch = max((int(batch) for kind, batch in written if kind == UPDATES), default=-1)
+    through = max((int(batch) for kind, batch in written if kind == SNAPSHOT and int(batch) < last_batch), default=-1)
+    kind, batch_id = F.col(KIND), F.col(BATCH_ID)
+    return log.where(((kind == SNAPSHOT) & (batch_id == through)) | ((kind == UPDATES) & (batch_id > through))).drop(KIND)
 
 
 def latest_updates(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The last row emitted per key, without the batch id."""
-    log = read_log(spark, folder)
-    latest = latest_per_key(log, keys, [BATCH_ID])
-    return latest.drop(BATCH_ID)
+    return latest_per_key(recent_updates(spark, folder), keys, [BATCH_ID]).drop(BATCH_ID)

@@ -11,7 +11,7 @@ from eventide.operators.windows import time_window, window_bounds
 from eventide.plans import game
 from eventide.session import run_folder
 from eventide.streaming import jobs as streams
-from eventide.streaming.sinks import batch_log_writer, latest_updates, run_to_end, start_stream
+from eventide.streaming.sinks import batch_log_writer, latest_updates, read_log, recent_updates, run_to_end, start_stream
 from eventide.streaming.sources import file_stream
 
 LATE_FILES = [[10, 20], [130], [30, 140], [40, 150], [400]]
@@ -87,6 +87,23 @@ def test_replayed_batch_overwrites_its_own_partition(spark):
     assert spark.read.parquet(folder).count() == 2
 
 
+def test_snapshots_bound_what_a_read_of_the_log_touches(spark):
+    folder = run_folder(spark, "snapshots")
+    write = batch_log_writer(folder, ["k"], snapshot_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = [(f"k{batch % 4}", batch), ("hot", batch)]
+        expected |= dict(rows)
+        frame = spark.createDataFrame(rows, "k string, v long")
+        write(frame, batch)
+        if batch in (2, 5):  # a replay after the snapshot was taken
+            assert {r.batch_id for r in recent_updates(spark, folder).collect()} == set(range(batch - 2, batch + 1)) | ({2} if batch == 5 else set())
+            write(frame, batch)
+        assert {r.k: r.v for r in latest_updates(spark, folder, ["k"]).collect()} == expected
+    assert {r.batch_id for r in recent_updates(spark, folder).collect()} == {5, 6, 7}
+    assert read_log(spark, folder).count() == 16
+
+
 def test_readings_later_than_the_allowed_delay_are_dropped(spark):
     from eventide.plans.lanes import default_window_millis
 
