@@ -158,6 +158,9 @@ def with_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
         .filter("n > 1")
         .select("digest", "holder")
     )
+    # Stored, so that its size is known: a short list is sent to the pages, and
+    # with a long one the join may split the pages of a very common payload.
+    shared = stored(shared, "warc")
     return hashed.join(shared, "digest", "left").select(
         "page_id", "url", "payload", "digest", F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to")
     )
