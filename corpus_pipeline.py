@@ -35,11 +35,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id stays."""
+    """Of each group of near-duplicates the document with the smallest id stays;
+    one without an id only if no other has one. Of repeated rows one stays."""
     found = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key").distinct()
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select("first.doc_id", "first.text_key")
     rows = docs.select(F.struct("*").alias("document"), "doc_id", text_key(whole_text()).alias("text_key"))
-    return rows.join(first.hint("shuffle_hash"), same_document(rows, first), "left_semi").select("document.*")
+    kept = rows.join(first.hint("shuffle_hash"), same_document(rows, first), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_key"]).select("document.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

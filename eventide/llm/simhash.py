@@ -164,10 +164,12 @@ def near_duplicate_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id, text_key, fingerprint, component_id`` of every document row.
+    """``doc_id, text_key, fingerprint, root, component_id`` of every document row.
 
     ``component_id`` is the smallest id that a chain of fingerprints within
-    ``distance`` bits of each other reaches; missing ids are passed over."""
+    ``distance`` bits of each other reaches; missing ids are passed over, and it
+    is missing if no row of the group has one. ``root``, the group's smallest
+    fingerprint, tells all groups apart."""
     hashed = stored(fingerprints(docs, shingle_words), "simhash")
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_duplicate_links(distinct, distance))
@@ -176,8 +178,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     )
     rooted = stored(rooted, "simhash")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_key", "fingerprint", "component_id"
+    return hashed.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "text_key", "fingerprint", "root", "component_id"
     )
 
 

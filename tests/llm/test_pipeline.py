@@ -11,6 +11,14 @@ def test_stages_on_odd_documents(spark, odd_documents, no_documents):
                 assert docs.columns == columns
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, make_documents):
+    """Repeated rows, groups in which some or all documents lack an id, and one text alone."""
+    same, other, third = ("the same words again " * 9, "quite another text about boats " * 9, "nobody knows who wrote this line " * 9)
+    texts = [(7, same), (7, same), (3, same + "\n"), (None, same), (None, other), (None, other + " "), (None, other), (5, third), (None, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, make_documents(texts), "").collect()
+    assert sorted((str(r.doc_id), (r.text or "").strip()) for r in kept) == sorted([("3", same.strip()), ("None", other.strip()), ("5", third.strip()), ("None", "")])
+
+
 def test_clean_documents_stay(spark, data_dir):
     """Only documents without letters go for their language, no document is
     lost with its lines, and one of each near-duplicate group stays."""
@@ -22,7 +30,7 @@ def test_clean_documents_stay(spark, data_dir):
     assert shorter.count() == known.count() and shorter.filter("n_chars <> length(text)").count() == 0
     single = stored(corpus_pipeline.keep_one_of_near_duplicates(spark, shorter, tables), "test")
     found = corpus_pipeline.simhash.near_duplicates(shorter)
-    assert single.count() == found.select("component_id").distinct().count()
+    assert single.count() == found.select("root").distinct().count()
 
 
 def test_run_packs_what_the_stages_keep(spark, data_dir):
