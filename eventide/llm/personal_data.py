@@ -33,6 +33,8 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}[\p{L}\p{M}\p{N}'-]{2,}"
+#: Matches placed, and characters searched for a place, at a time.
+BLOCK, TEXT_BLOCK = 512, 4096
 
 
 @dataclass(frozen=True)
@@ -62,24 +64,38 @@ VALID = {
 SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
-def valid_spans(kind: str) -> Column:
-    """The valid ones of the column ``kind``, with the kind's number."""
+def numbered(kind: str) -> Column:
+    """The spans in column ``kind`` with the kind's number."""
     number = F.lit(KINDS.index(kind))
-    return F.transform(
-        F.filter(kind, lambda s: VALID[kind](s["value"])),
-        lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end"), s["value"].alias("value")),
-    )
+    return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
+
+
+def placed(pieces: str) -> Column:
+    """The wanted matches of a text with their positions. ``pieces`` holds, for
+    each match, the ``gap`` before it, the ``match`` and whether it is ``wanted``.
 
+    Adding to an array copies it, so matches are placed block by block: texts
+    with very many of them take hardly more time for each."""
 
-def placed(matches: str, gaps: str) -> str:
-    """SQL for the matches with their positions, from the matches and the
-    pieces of text between them."""
-    span = f"named_struct('start', a.at + length(x.{gaps}), 'end', a.at + length(x.{gaps}) + length(x.{matches}), 'value', x.{matches})"
-    return f"""aggregate(
-        arrays_zip({gaps}, {matches}),
-        cast(named_struct('at', 0, 'found', array()) as struct<at: int, found: array<struct<start: int, end: int, value: string>>>),
-        (a, x) -> if(x.{matches} is null, a, named_struct('at', a.at + length(x.{gaps}) + length(x.{matches}), 'found', concat(a.found, array({span})))),
-        a -> a.found)"""
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"))
+
+    def add(a: Column, piece: Column) -> Column:
+        start = a["at"] + F.length(piece["gap"])
+        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("value"))
+        return state(end, F.when(piece["wanted"], F.concat(a["found"], F.array(span))).otherwise(a["found"]))
+
+    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
+    last = F.floor((F.size(pieces) - 1) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(pieces, i * BLOCK + 1, BLOCK))
+    found = F.aggregate(
+        blocks,
+        state(F.lit(0), none),
+        lambda a, block: F.aggregate(block, state(a["at"], none), add, lambda b: state(b["at"], F.concat(a["found"], b["found"]))),
+        lambda a: a["found"],
+    )
+    return F.when(F.size(pieces) > 0, found)
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
@@ -87,43 +103,55 @@ def base_spans(docs: DataFrame) -> DataFrame:
     by start and kind; positions in code points, the end exclusive."""
     rows = docs.select("doc_id", whole_text().alias("text"))
     for kind, pattern in PATTERNS.items():
-        rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-        rows = rows.withColumn("matches", F.when(F.exists("matches", VALID[kind]), F.col("matches")))
-        rows = rows.withColumn("gaps", F.when(F.col("matches").isNotNull(), F.split("text", pattern, -1)))
-        rows = rows.withColumn(kind, F.expr(placed("matches", "gaps"))).withColumn(kind, valid_spans(kind))
+        rows = rows.withColumn("match", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+        rows = rows.withColumn("wanted", F.transform("match", VALID[kind]))
+        rows = rows.withColumn("gap", F.when(F.exists("wanted", lambda wanted: wanted), F.split("text", pattern, -1)))
+        rows = rows.withColumn("pieces", F.arrays_zip("gap", "match", "wanted")).withColumn(kind, placed("pieces"))
+        rows = rows.withColumn(kind, numbered(kind)).drop("match", "wanted", "gap", "pieces")
     each = [F.coalesce(kind, F.expr(f"cast(array() as {SPANS})")) for kind in PATTERNS]
     return rows.select("doc_id", text_key(F.col("text")).alias("text_key"), "text", F.sort_array(F.concat(*each)).alias("spans"))
 
 
+def part_of_text(blocks: str, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text cut into ``blocks``:
+    finding a place in a long string means reading all before it."""
+    first = F.floor(start / TEXT_BLOCK).cast("int")
+    n_blocks = F.greatest(F.floor(end / TEXT_BLOCK).cast("int") - first + 1, F.lit(0))
+    return F.substring(F.array_join(F.slice(blocks, first + 1, n_blocks), ""), start % TEXT_BLOCK + 1, end - start)
+
+
 def nearby_terms(found: DataFrame, reach: int) -> DataFrame:
     """A row for each entity and word near it: ``doc_id, text_key, entity,
     context, start, end, term``. Words cut by the reach are left out."""
-    previous, following = F.get("spans", F.col("i") - 1)["end"], F.get("spans", F.col("i") + 1)["start"]
+
+    def surroundings(span: Column, i: Column) -> Column:
+        previous, following = F.get("spans", i - 1)["end"], F.get("spans", i + 1)["start"]
+        left = F.greatest(F.coalesce(previous, F.lit(0)), span["start"] - reach)
+        right = F.least(following, span["end"] + reach)  # the text may end before
+        return F.struct(
+            F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
+            part_of_text("blocks", left, span["start"]).alias("before"),
+            part_of_text("blocks", span["end"], right).alias("after"),
+            left.alias("left_from"),
+            span["end"].alias("right_from"),
+            (left == span["start"] - reach).alias("left_cut"),
+            (right == span["end"] + reach).alias("right_cut"),
+        )
+
     around = (
         found.filter(F.size("spans") > 0)
-        .select("doc_id", "text_key", "text", "spans", F.posexplode("spans").alias("i", "span"))
-        .withColumn("left_from", F.greatest(F.coalesce(previous, F.lit(0)), F.col("span.start") - reach))
-        .withColumn("right_to", F.least(F.coalesce(following, F.length("text")), F.col("span.end") + reach))
-        .withColumn("entity", F.concat_ws(":", F.col("span.kind"), F.lower("span.value")))
-        .select(
-            "doc_id",
-            "text_key",
-            "entity",
-            F.expr("substring(text, left_from + 1, span.start - left_from)").alias("before"),
-            F.expr("substring(text, span.end + 1, right_to - span.end)").alias("after"),
-            "left_from",
-            F.col("span.end").alias("right_from"),
-            (F.col("left_from") == F.col("span.start") - reach).alias("left_cut"),
-            (F.col("right_to") == F.col("span.end") + reach).alias("right_cut"),
-        )
+        .withColumn("blocks", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0)))
+        .select("doc_id", "text_key", F.inline(F.transform("spans", surroundings)))
         .withColumn("context", F.xxhash64("before", "after"))
     )
     sides = []
-    for side, begin, cut in (("before", "left_from", F.col("left_cut") & (F.col("s.start") == 0)), ("after", "right_from", F.col("right_cut") & (F.col("s.end") == F.length("after")))):
+    for side, begin, cut in (("before", "left_from", F.col("left_cut") & (F.col("s.start") == 0)), ("after", "right_from", F.col("right_cut") & (F.col("s.end") == reach))):
         words = (
-            around.withColumn("words", F.regexp_extract_all(side, F.lit(TERM), F.lit(0)))
-            .withColumn("gaps", F.split(side, TERM, -1))
-            .withColumn("s", F.explode(F.expr(placed("words", "gaps"))))
+            around.withColumn("match", F.regexp_extract_all(side, F.lit(TERM), F.lit(0)))
+            .withColumn("wanted", F.transform("match", lambda word: F.lit(True)))
+            .withColumn("gap", F.split(side, TERM, -1))
+            .withColumn("pieces", F.arrays_zip("gap", "match", "wanted"))
+            .withColumn("s", F.explode(placed("pieces")))
             .filter(~cut)
         )
         at = F.col(begin)
