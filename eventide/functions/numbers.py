@@ -70,9 +70,11 @@ def finite_double(text: Column) -> Column:
 
 
 def shortest_decimal(value: Column) -> Column:
-    """Text of a number in its shortest round-trip decimal form (``45.13``,
-    ``-93.5``, ``2``); integral types print without a fraction."""
-    return value.cast("string")
+    """Text of a double in its shortest round-trip decimal form (``45.13``,
+    ``-93.5``, ``2.0``). Spark writes very small and very large ones with an
+    exponent, which is resolved here."""
+    text = value.cast("string")
+    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit("0.0" + "#" * 330))).otherwise(text)
 
 
 def millis_to_seconds(millis: Column) -> Column:

@@ -35,11 +35,11 @@ def lane_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, tables_dir, "lane_messages")
 
 
-def sensor_id(*columns: str) -> Column:
+def sensor_id() -> Column:
     """``latitude,longitude,highway,direction,lane`` with numbers in shortest
     round-trip decimal form."""
-    parts = [shortest_decimal(F.col(c)) for c in (columns or SENSOR_COLUMNS)]
-    return F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in parts])
+    place = [shortest_decimal(F.col(c)) for c in ("latitude", "longitude")]
+    return F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in (*place, "highway", "direction", F.col("lane").cast("string"))])
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:

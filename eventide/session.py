@@ -3,7 +3,8 @@
 Jobs that write files, tables or stream checkpoints put them under one shared
 root: the folder the cluster names in ``spark.checkpoint.dir``. Only when that
 setting is missing (a laptop or a test) does the library pick its own root,
-below the catalog's warehouse folder, and register it as the checkpoint dir.
+below the catalog's warehouse folder, and register it as the checkpoint dir. On
+a cluster that folder may be local to one machine, so there it is an error.
 """
 
 from __future__ import annotations
@@ -50,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_eventide_work"
         context.setCheckpointDir(root + "/rdd")

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.csv import csv_fields
-from eventide.functions.numbers import finite_double, strict_integer
+from eventide.functions.numbers import finite_double, shortest_decimal, strict_integer
 from eventide.operators.records import parse_admission_lines, parse_game_lines, parse_lane_messages
 from eventide.plans import lanes
+from eventide.session import shared_root
 from tests import brute_force as bf
 
 
@@ -160,3 +161,24 @@ def test_distinct_player_estimates_within_five_percent(spark, data_dir):
     assert set(got) == set(exact)
     for hour, users in exact.items():
         assert abs(got[hour] - len(users)) <= 0.05 * len(users), hour
+
+
+def test_sensor_ids_have_no_exponents(spark):
+    values = [(0.0001, "0.0001"), (-1.25e-7, "-0.000000125"), (12345678.5, "12345678.5"), (1e7, "10000000.0"), (45.13, "45.13"), (2.0, "2.0")]
+    rows = spark.createDataFrame(values, "value double, text string")
+    assert [r.made for r in rows.select(shortest_decimal(F.col("value")).alias("made")).collect()] == [text for _, text in values]
+    sensor = spark.createDataFrame([(0.0001, -93.5, "E10", "E", 2)], "latitude double, longitude double, highway string, direction string, lane bigint")
+    assert sensor.select(lanes.sensor_id()).first()[0] == "0.0001,-93.5,E10,E,2"
+
+
+def test_work_folder_of_a_cluster_must_be_named():
+    class Session:
+        """Stands for a session on a cluster whose settings name no folder."""
+
+        class sparkContext:
+            master = "spark://host:7077"
+            getConf = staticmethod(dict)
+            getCheckpointDir = staticmethod(lambda: None)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(Session)
