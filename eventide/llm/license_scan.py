@@ -9,6 +9,7 @@ missing words, which gives the share of the template that is matched and where.
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections import defaultdict
@@ -70,28 +71,36 @@ class TemplateIndex:
         self.hashes = np.array(sorted(self.places), dtype=np.uint64)
 
 
-def align(template: list[str], text: list[str], shift: int, band: int) -> tuple[int, int, int]:
+def align(template: list[str], text: list[str | None], shift: int, band: int) -> tuple[int, int, int]:
     """Most template words matched in order by text words no more than ``band``
-    off the diagonal ``shift``: their number and the text words they span."""
-    best: dict[int, tuple[int, int, int]] = {}  # by text position: matched, minus the span's start, end
-    nothing = (0, -len(text), 0)
+    off the diagonal ``shift``: their number and the shortest span of text that
+    holds so many. No match reaches across a word that is None."""
+    nothing = (0, 0)
+    best: dict[int, tuple[int, int]] = {}  # by text position: matched, the span's start
+    top = (0, 0, 0)  # matched, minus the span's length, minus its start
     for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
+        row: dict[int, tuple[int, int]] = {}
         low, high = max(0, shift + i - band), min(len(text), shift + i + band + 1)
         for j in range(low, high):
+            if text[j] is None:
+                continue
             found = max(best.get(j, nothing), row.get(j - 1, nothing))
             if text[j] == word:
-                matched, start, _ = best.get(j - 1, nothing)
-                found = max(found, (matched + 1, start if matched else -j, j + 1))
+                matched, start = best.get(j - 1, nothing)
+                start = start if matched else j
+                found = max(found, (matched + 1, start))
+                top = max(top, (matched + 1, start - j - 1, -start))
             row[j] = found
         best = row
-    matched, start, end = max(best.values(), default=nothing)
-    return matched, -start, end
+    matched, length, start = top
+    return matched, -start, -start - length
 
 
 def scan_text(text: str, index: TemplateIndex, scan: Scan) -> list[tuple[str, int, int, int, float]]:
-    """``(license, start, end, matched words, coverage)`` by place in the text;
-    of overlapping matches the one with most words counts, then the fullest."""
+    """``(license, start, end, matched words, coverage)`` by place in the text.
+    Of overlapping matches the one with most words counts, less for a template
+    matched in part or spread over other words; the others are then looked for
+    in the words that are left, so that a notice never hides its neighbour."""
     words = [word.lower() for word in WORDS.findall(text)]  # lowering the text first could split words
     grams = gram_hashes(words, scan.gram_words)
     picked = winnow(grams, scan.window)
@@ -99,25 +108,33 @@ def scan_text(text: str, index: TemplateIndex, scan: Scan) -> list[tuple[str, in
     for at in picked[np.isin(grams[picked], index.hashes)].tolist():
         for name, place in index.places[int(grams[at])]:
             shifts[name].add(at - place)
-    found = []
+    left: list[str | None] = list(words)
+    found: list[tuple[float, int, str, int, int, int]] = []
+
+    def look(name: str, shift: int) -> None:
+        template = index.words[name]
+        matched, start, end = align(template, left, shift, scan.band)
+        if matched >= scan.min_coverage * len(template):
+            weight = matched * (matched / len(template)) * (matched / (end - start))
+            heapq.heappush(found, (-weight, start, name, shift, end, matched))
+
     for name, candidates in shifts.items():
         reached = None
         for shift in sorted(candidates):
             if reached is not None and shift - reached <= scan.band // 2:
                 continue
             reached = shift
-            matched, start, end = align(index.words[name], words, shift, scan.band)
-            if matched >= scan.min_coverage * len(index.words[name]):
-                found.append((matched, matched / len(index.words[name]), name, start, end))
+            look(name, shift)
     if not found:
         return []
     spans = [match.span() for match in WORDS.finditer(text)]
-    taken = np.zeros(len(words), dtype=bool)
     results = []
-    for matched, coverage, name, start, end in sorted(found, key=lambda m: (-m[0] * m[1], m[3], m[2])):
-        if not taken[start:end].any():
-            taken[start:end] = True
-            results.append((name, spans[start][0], spans[end - 1][1], matched, coverage))
+    while found:
+        _, start, name, shift, end, matched = heapq.heappop(found)
+        if None not in left[start:end]:
+            left[start:end] = [None] * (end - start)
+            results.append((name, spans[start][0], spans[end - 1][1], matched, matched / len(index.words[name])))
+        look(name, shift)
     return sorted(results, key=lambda m: m[1])
 
 

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm.language_id import UNKNOWN, held_out, identify_languages, identify_languages_job, score_text, text_chunks, train
-from eventide.llm.license_scan import Scan, TemplateIndex, align, scan_licenses, scan_text
+from eventide.llm.license_scan import WORDS, Scan, TemplateIndex, align, scan_licenses, scan_text
 from eventide.llm.license_texts import TEMPLATES
 from eventide.llm.texts import documents
 from tests.llm.conftest import ODD_TEXTS
@@ -85,3 +85,23 @@ def test_every_template_is_found_anywhere():
     for name, text in TEMPLATES.items():
         found = scan_text(f"{'x y ' * 50} {text} {'z ' * 30}", index, scan)
         assert [(m[0], m[4]) for m in found] == [(name, 1.0)]
+
+
+def test_notices_next_to_each_other():
+    scan = Scan()
+    index = TemplateIndex(TEMPLATES, scan)
+    for first in TEMPLATES:
+        for second in TEMPLATES:
+            text = f"{TEMPLATES[first]}\n{TEMPLATES[second]}"
+            found = [(m[0], WORDS.findall(text[m[1] : m[2]])) for m in scan_text(text, index, scan)]
+            assert found == [(name, WORDS.findall(TEMPLATES[name])) for name in (first, second)]
+
+
+def test_changed_notices_next_to_each_other():
+    scan = Scan()
+    index = TemplateIndex(TEMPLATES, scan)
+    for text, names in (
+        ("Released under the MIT License. Issued under the MIT License.", ["MIT", "MIT"]),
+        ("Licensed under CC BY 4.0. Used under CC BY-SA 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+    ):
+        assert [m[0] for m in scan_text(text, index, scan)] == names
