@@ -105,3 +105,24 @@ def test_changed_notices_next_to_each_other():
         ("Licensed under CC BY 4.0. Used under CC BY-SA 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
     ):
         assert [m[0] for m in scan_text(text, index, scan)] == names
+
+
+def test_gnu_mozilla_and_bsd_notices():
+    scan = Scan()
+    index = TemplateIndex(TEMPLATES, scan)
+    gnu = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution."""
+    third = "* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    for text, name in (
+        ("This file " + gnu.format("General Public License", "2"), "GPL-2.0 header"),
+        ("This file " + gnu.format("General Public License", "3"), "GPL-3.0 header"),
+        ("This file " + gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1 header"),
+        ("This file " + gnu.format("Affero General Public License", "3"), "AGPL-3.0 header"),
+        ("It is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", "MPL-2.0 header"),
+        (f"{bsd} THIS SOFTWARE IS PROVIDED", "BSD-2-Clause text"),
+        (f"{bsd} {third} THIS SOFTWARE IS PROVIDED", "BSD-3-Clause text"),
+    ):
+        assert [m[0] for m in scan_text(text, index, scan)] == [name]
