@@ -10,11 +10,13 @@ word near it, the corpus gives
 
 with counts in documents: 1 when the word occurs only beside the entity, 0 when
 the two are independent. Words at or above one threshold are generalised (their
-shape is kept), at or above a higher one removed.
+shape is kept), at or above a higher one removed, wherever they stand in the
+documents that hold the entity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,15 +72,30 @@ def numbered(kind: str) -> Column:
     return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
-def placed(pieces: str) -> Column:
-    """The wanted matches of a text with their positions. ``pieces`` holds, for
-    each match, the ``gap`` before it, the ``match`` and whether it is ``wanted``.
+def gathered(items: str, add: Callable[[Column, Column], Column], none: Column) -> Column:
+    """The array that ``add`` collects from an array of items. It gets and returns
+    a :func:`state`: the position reached in the text and what was found.
+
+    Adding to an array copies it, so items are taken block by block: texts with
+    very many of them take hardly more time for each."""
+    last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+    found = F.aggregate(
+        blocks,
+        state(F.lit(0), none),
+        lambda a, block: F.aggregate(block, state(a["at"], none), add, lambda b: state(b["at"], F.concat(a["found"], b["found"]))),
+        lambda a: a["found"],
+    )
+    return F.when(F.size(items) > 0, found)
 
-    Adding to an array copies it, so matches are placed block by block: texts
-    with very many of them take hardly more time for each."""
 
-    def state(at: Column, found: Column) -> Column:
-        return F.struct(at.alias("at"), found.alias("found"))
+def state(at: Column, found: Column) -> Column:
+    return F.struct(at.alias("at"), found.alias("found"))
+
+
+def placed(pieces: str) -> Column:
+    """The wanted matches of a text with their positions. ``pieces`` holds, for
+    each match, the ``gap`` before it, the ``match`` and whether it is ``wanted``."""
 
     def add(a: Column, piece: Column) -> Column:
         start = a["at"] + F.length(piece["gap"])
@@ -86,16 +103,17 @@ def placed(pieces: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("value"))
         return state(end, F.when(piece["wanted"], F.concat(a["found"], F.array(span))).otherwise(a["found"]))
 
-    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
-    last = F.floor((F.size(pieces) - 1) / BLOCK).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(pieces, i * BLOCK + 1, BLOCK))
-    found = F.aggregate(
-        blocks,
-        state(F.lit(0), none),
-        lambda a, block: F.aggregate(block, state(a["at"], none), add, lambda b: state(b["at"], F.concat(a["found"], b["found"]))),
-        lambda a: a["found"],
-    )
-    return F.when(F.size(pieces) > 0, found)
+    return gathered(pieces, add, F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)"))
+
+
+def stretches(places: str) -> Column:
+    """What lies before and between places sorted by start, which may overlap."""
+
+    def add(a: Column, place: Column) -> Column:
+        stretch = F.struct(a["at"].alias("from"), place["start"].alias("to"))
+        return state(F.greatest(a["at"], place["end"]), F.when(place["start"] > a["at"], F.concat(a["found"], F.array(stretch))).otherwise(a["found"]))
+
+    return gathered(places, add, F.expr("cast(array() as array<struct<from: int, to: int>>)"))
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
@@ -120,6 +138,25 @@ def part_of_text(blocks: str, start: Column, end: Column) -> Column:
     return F.substring(F.array_join(F.slice(blocks, first + 1, n_blocks), ""), start % TEXT_BLOCK + 1, end - start)
 
 
+def in_blocks(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+
+
+def entity(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], F.lower(span["value"]))
+
+
+def with_words(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each word of column ``text``, with its place and value in ``s``."""
+    return (
+        rows.withColumn("match", F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+        .withColumn("wanted", F.transform("match", lambda word: F.lit(True)))
+        .withColumn("gap", F.split(text, TERM, -1))
+        .withColumn("pieces", F.arrays_zip("gap", "match", "wanted"))
+        .withColumn("s", F.explode(placed("pieces")))
+    )
+
+
 def nearby_terms(found: DataFrame, reach: int) -> DataFrame:
     """A row for each entity and word near it: ``doc_id, text_key, entity,
     context, start, end, term``. Words cut by the reach are left out."""
@@ -129,7 +166,7 @@ def nearby_terms(found: DataFrame, reach: int) -> DataFrame:
         left = F.greatest(F.coalesce(previous, F.lit(0)), span["start"] - reach)
         right = F.least(following, span["end"] + reach)  # the text may end before
         return F.struct(
-            F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
+            entity(span).alias("entity"),
             part_of_text("blocks", left, span["start"]).alias("before"),
             part_of_text("blocks", span["end"], right).alias("after"),
             left.alias("left_from"),
@@ -140,20 +177,13 @@ def nearby_terms(found: DataFrame, reach: int) -> DataFrame:
 
     around = (
         found.filter(F.size("spans") > 0)
-        .withColumn("blocks", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0)))
+        .withColumn("blocks", in_blocks("text"))
         .select("doc_id", "text_key", F.inline(F.transform("spans", surroundings)))
         .withColumn("context", F.xxhash64("before", "after"))
     )
     sides = []
     for side, begin, cut in (("before", "left_from", F.col("left_cut") & (F.col("s.start") == 0)), ("after", "right_from", F.col("right_cut") & (F.col("s.end") == reach))):
-        words = (
-            around.withColumn("match", F.regexp_extract_all(side, F.lit(TERM), F.lit(0)))
-            .withColumn("wanted", F.transform("match", lambda word: F.lit(True)))
-            .withColumn("gap", F.split(side, TERM, -1))
-            .withColumn("pieces", F.arrays_zip("gap", "match", "wanted"))
-            .withColumn("s", F.explode(placed("pieces")))
-            .filter(~cut)
-        )
+        words = with_words(around, side).filter(~cut)
         at = F.col(begin)
         sides.append(
             words.select("doc_id", "text_key", "entity", "context", (at + F.col("s.start")).alias("start"), (at + F.col("s.end")).alias("end"), F.lower("s.value").alias("term"))
@@ -182,6 +212,25 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, settings: Disclosure) ->
     return scored.filter(F.col("disclosure") >= settings.generalise).select("entity", "term", "disclosure")
 
 
+def telling_words(found: DataFrame, telling: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, end, disclosure`` of every word that discloses
+    an entity of its document, wherever in the text it stands. Words within a
+    pattern match are left out: they are masked with it."""
+    entities = found.select("doc_id", "text_key", F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity"))
+    terms = stored(entities.join(telling, "entity").groupBy("doc_id", "text_key", "term").agg(F.max("disclosure").alias("disclosure")), "personal_data")
+    text_end = F.struct(F.length("text").alias("start"), F.length("text").alias("end"))
+    words = with_words(
+        found.join(terms, same_document(found, terms), "left_semi")
+        .withColumn("places", F.concat(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))), F.array(text_end)))
+        .select("doc_id", "text_key", in_blocks("text").alias("blocks"), F.explode(stretches("places")).alias("stretch"))
+        .select("doc_id", "text_key", F.col("stretch.from").alias("from"), part_of_text("blocks", F.col("stretch.from"), F.col("stretch.to")).alias("part")),
+        "part",
+    ).select("doc_id", "text_key", (F.col("from") + F.col("s.start")).alias("start"), (F.col("from") + F.col("s.end")).alias("end"), F.lower("s.value").alias("word"))
+    told = terms.select(F.col("doc_id").alias("told_id"), F.col("text_key").alias("told_key"), "term", "disclosure")
+    same = F.col("doc_id").eqNullSafe(F.col("told_id")) & (F.col("text_key") == F.col("told_key")) & (F.col("word") == F.col("term"))
+    return words.join(told, same).select("doc_id", "text_key", "start", "end", "disclosure")
+
+
 def find_personal_data(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
     """One row per document row: ``doc_id, text_key, base, terms``.
 
@@ -190,9 +239,10 @@ def find_personal_data(docs: DataFrame, settings: Disclosure = Disclosure()) ->
     end, disclosure``). Both are empty for a missing or empty text."""
     found = stored(base_spans(docs).withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal_data")
     near = stored(nearby_terms(found, settings.reach), "personal_data")
-    telling = near.join(stored(disclosing_terms(docs, near, settings), "personal_data"), ["entity", "term"])
+    telling = stored(disclosing_terms(docs, near, settings), "personal_data")
     spans = (
-        telling.groupBy("doc_id", "text_key", "start", "end")
+        stored(telling_words(found, telling), "personal_data")
+        .groupBy("doc_id", "text_key", "start", "end")
         .agg(F.max("disclosure").alias("disclosure"))
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure"))).alias("terms"))
