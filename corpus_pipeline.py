@@ -19,8 +19,11 @@ from eventide.llm.texts import documents, same_document, stored, text_key, whole
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: those without letters, and
-    those that no learned language explains clearly better than the others."""
+    those that no learned language explains clearly better than the others.
+    Where no document has a label to learn from, all with letters stay."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(whole_text().rlike(r"\p{L}"))
     found = language_id.language_of(model, whole_text())
     kept = docs.select(F.struct("*").alias("document"), whole_text("text").alias("text")).withColumn("found", found)
     return kept.filter((F.col("found.lang_pred") != language_id.UNKNOWN) & (F.col("found.score") >= 0.5)).select("document.*")

@@ -19,6 +19,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, make_documents):
     assert sorted((str(r.doc_id), (r.text or "").strip()) for r in kept) == sorted([("3", same.strip()), ("None", other.strip()), ("5", third.strip()), ("None", "")])
 
 
+def test_documents_without_labels_stay(spark, make_documents):
+    docs = make_documents([(1, "some words"), (2, "漢字"), (3, "12 + 3"), (4, ""), (None, None), (None, "no id")], lang=None)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {"some words", "漢字", "no id"}
+
+
 def test_clean_documents_stay(spark, data_dir):
     """Only documents without letters go for their language, no document is
     lost with its lines, and one of each near-duplicate group stays."""
