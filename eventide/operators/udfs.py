@@ -7,7 +7,8 @@ at a time.
 ``combine_per_key`` takes an associative, commutative reducer and applies it
 the way a combiner does: first per key inside each partition, then per key
 over the partial results. A hot key therefore never has all its rows in one
-task; the second step sees at most one row per key and input partition.
+task; the second step sees about one row per key and input partition, a batch
+at a time.
 Reducers Spark knows (``sum``, ``min``, ``max``, ``count``) run as built-in
 aggregates instead.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Partial results that a task holds before it passes them on.
+KEYS_PER_TASK = 100_000
 BUILT_IN_REDUCERS = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
 
 
@@ -55,21 +58,44 @@ def combine_per_key(
     reducer: str | Callable[[pd.Series], object],
     value_type: str = "bigint",
     alias: str | None = None,
+    merge: Callable[[pd.Series], object] | None = None,
 ) -> DataFrame:
     """Reduce ``value`` per ``key`` with ``reducer`` (a built-in name, or an
-    associative Python function of a Series)."""
+    associative Python function of a Series).
+
+    A reducer whose results aren't of the kind of the values, such as a summary of
+    them, comes with ``merge``, which combines several results into one."""
     alias = alias or value
     if isinstance(reducer, str):
         return df.groupBy(key).agg(BUILT_IN_REDUCERS[reducer](value).alias(alias))
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {alias} {value_type}"
+    merge = merge or reducer
+
+    def results(keys: list, values: list) -> pd.DataFrame:
+        keys = [None if pd.isna(k) else k for k in keys]
+        return pd.DataFrame({key: pd.Series(keys, dtype=object), alias: pd.Series(values, dtype=object)})
+
+    def per_key(frame: pd.DataFrame, column: str, reduce: Callable[[pd.Series], object]) -> pd.DataFrame:
+        found = [(k, reduce(values)) for k, values in frame.groupby(key, dropna=False)[column]]
+        return results([k for k, _ in found], [result for _, result in found])
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None
         for frame in frames:
-            grouped = frame.groupby(key, dropna=False)[value].agg(reducer).reset_index()
-            yield grouped.rename(columns={value: alias})
-
-    def final(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [frame[key].iloc[0]], alias: [reducer(frame[alias])]})
+            reduced = per_key(frame, value, reducer)
+            held = reduced if held is None else per_key(pd.concat([held, reduced]), alias, merge)
+            if len(held) >= KEYS_PER_TASK:
+                yield held
+                held = None
+        if held is not None:
+            yield held
+
+    def final(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list = []
+        for frame in frames:
+            found = frame[key].iloc[:1]
+            held = [merge(pd.Series([*held, *frame[alias]], dtype=object))]
+        yield results(found.to_list(), held)
 
     partials = df.select(key, value).mapInPandas(partial, schema)
     return partials.groupBy(key).applyInPandas(final, schema)

@@ -21,8 +21,10 @@ from eventide.functions.numbers import strict_integer_sql as _int_sql
 from eventide.functions.text import score_report_line
 from eventide.functions.times import MILLIS_PER_HOUR, millis_to_timestamp
 from eventide.operators.aggregates import as_bigint, exact_sum, sum_per_key
+from eventide.operators.frequent import SUMMARY, FrequentValues
 from eventide.operators.records import ACCEPTED, Parsed, parse_game_lines
 from eventide.operators.schema import TableSchema
+from eventide.operators.udfs import combine_per_key
 from eventide.operators.windows import tumbling_start
 from eventide.session import run_folder, use_utc
 from eventide.sinks.tables import CREATE_IF_NEEDED, WRITE_TRUNCATE, write_table
@@ -164,7 +166,7 @@ def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     so each slot is summed up before slots are joined to sessions: a user with
     very many events costs one row per slot."""
     use_utc(spark)
-    slot = F.floor(F.col("event_ms") / SESSION_GAP_MS)
+    slot = F.col("event_ms") - F.pmod("event_ms", F.lit(SESSION_GAP_MS))
     slots = parse_game_lines(game_lines(spark, tables_dir)).accepted.groupBy("user", slot.alias("slot")).agg(
         F.min("event_ms").alias("first_ms"),
         F.max("event_ms").alias("last_ms"),
@@ -182,6 +184,25 @@ def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).drop("session")
 
 
+def busiest_players_hourly_job(
+    spark: SparkSession, tables_dir: str, share: float = 0.01, summary: FrequentValues = FrequentValues()
+) -> DataFrame:
+    """Users with more than ``share`` of an hour's events, to spot bots and hot keys.
+
+    Nobody above the share is missed, and nobody is reported who is below it by
+    twice the summary's error or more. ``events`` may be too low by one error, a
+    thousandth of the hour's events."""
+    use_utc(spark)
+    hour = F.floor(F.col("event_ms") / MILLIS_PER_HOUR).cast("bigint")
+    events = parse_game_lines(game_lines(spark, tables_dir)).accepted.select(hour.alias("hour"), "user")
+    hours = combine_per_key(events, "hour", "user", summary.count, SUMMARY, alias="summary", merge=summary.merge)
+    found = hours.select("hour", "summary.rows", F.explode("summary.counts").alias("user", "events"))
+    least = F.col("rows") * share - F.col("rows") / (summary.counters + 1)
+    return found.filter(F.col("events") > least).select(
+        millis_to_timestamp(F.col("hour") * MILLIS_PER_HOUR).alias("window_start"), "user", "events", F.col("rows").alias("hour_events")
+    )
+
+
 def team_scores_without_suspects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total score per team without users who total over 2.5 times the mean."""
     use_utc(spark)
