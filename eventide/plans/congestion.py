@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.records import distinct_messages, parse_lane_messages
-from eventide.plans.lanes import CLASSIFIED_LANE_MESSAGES_SQL, lane_messages, sensor_id
+from eventide.plans.lanes import CLASSIFIED_LANE_MESSAGES_SQL, lane_messages, with_sensor_id
 from eventide.session import run_folder, use_utc
 
 SLOW_BELOW = 30.0
@@ -89,12 +89,8 @@ class SlowRuns:
 
 def slow_runs(readings: DataFrame) -> DataFrame:
     """``SlowRuns`` of every sensor and UTC day."""
-    # 0.0 and -0.0 are one place.
-    places = {name: F.col(name) + F.lit(0.0) for name in ("latitude", "longitude")}
-    time_us = F.unix_micros("timestamp")
-    rows = readings.withColumns(places).select(
-        sensor_id().alias("sensorId"), F.unix_date(F.to_date("timestamp")).cast("bigint").alias("day"), time_us.alias("time_us"), "speed"
-    )
+    day = F.unix_date(F.to_date("timestamp")).cast("bigint")
+    rows = with_sensor_id(readings).select("sensorId", day.alias("day"), F.unix_micros("timestamp").alias("time_us"), "speed")
     find_runs = F.arrow_udtf(SlowRuns, returnType=RUNS)
     return find_runs(rows.asTable().partitionBy("sensorId", "day").orderBy("time_us"))
 

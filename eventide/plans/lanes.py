@@ -42,6 +42,11 @@ def sensor_id() -> Column:
     return F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in (*place, "highway", "direction", F.col("lane").cast("string"))])
 
 
+def with_sensor_id(readings: DataFrame) -> DataFrame:
+    """Adds ``sensorId`` as a key to group by: 0.0 and -0.0 are one place."""
+    return readings.withColumns({c: F.col(c) + F.lit(0.0) for c in ("latitude", "longitude")}).withColumn("sensorId", sensor_id())
+
+
 def valid_readings(messages: DataFrame) -> DataFrame:
     """One typed reading per distinct valid message id."""
     return distinct_messages(parse_lane_messages(messages).accepted)
