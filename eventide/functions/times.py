@@ -42,6 +42,12 @@ def bucket_start_millis(millis: Column, size_ms: int, offset_ms: int = 0) -> Col
     return F.floor(shifted / F.lit(size_ms)).cast("bigint") * F.lit(size_ms) + F.lit(offset_ms)
 
 
+def bucket_number(millis: Column, size_ms: int) -> Column:
+    """Which epoch-aligned bucket holds ``millis``, exact for every 64-bit time."""
+    size = F.lit(size_ms)
+    return F.call_function("div", millis, size) - (millis % size < 0).cast("bigint")
+
+
 def parse_reading_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.fraction]`` in UTC to a timestamp, else null; of the
     fraction, microseconds count."""

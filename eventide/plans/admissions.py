@@ -24,9 +24,9 @@ from eventide.functions.times import (
 from eventide.operators.partitions import range_partition_id
 from eventide.operators.records import ACCEPTED, parse_admission_lines
 from eventide.operators.schema import TableSchema
-from eventide.session import shared_root, use_utc
-from eventide.sinks.tables import CREATE_NEVER, WRITE_APPEND, write_table
-from eventide.sources.tables import TableRef, read_parquet_table
+from eventide.session import run_folder, run_suffix, shared_root, use_utc
+from eventide.sinks.tables import CREATE_NEVER, WRITE_APPEND, WRITE_TRUNCATE, write_table
+from eventide.sources.tables import TableRef, read_parquet_table, read_table
 
 DEFAULT_START = "1970-01-01-00-00"
 DEFAULT_STOP = "2100-01-01-00-00"
@@ -34,6 +34,12 @@ DEFAULT_WINDOW_MINUTES = 60
 ADMISSIONS_TABLE_SCHEMA = TableSchema.of(
     ("hour_window", "STRING"), ("total_admissions", "INTEGER"), ("window_start", "STRING")
 )
+REGISTER_SCHEMA = TableSchema.of(
+    ("id", "STRING", "REQUIRED"), ("name", "STRING"), ("age", "INTEGER"), ("admission_timestamp", "DOUBLE"), ("lines", "INTEGER")
+)
+QUARANTINE_SCHEMA = TableSchema.of(
+    ("file_name", "STRING"), ("line_no", "INTEGER"), ("id", "STRING"), ("name", "STRING"), ("age", "INTEGER"), ("admission_timestamp", "DOUBLE")
+)
 # Age bands as integer-range partitions: [0, 110) in steps of 10.
 AGE_BAND_START, AGE_BAND_END, AGE_BAND_STEP = 0, 110, 10
 
@@ -94,9 +100,46 @@ def hourly_admissions(
     return counts
 
 
+def register_admissions(lines: DataFrame, register: TableRef, quarantine: TableRef) -> DataFrame:
+    """Replace ``register`` by one row per admission id whose accepted lines agree
+    in name, age and time, and ``quarantine`` by all lines of the other ids and of
+    the empty one. Returns the register.
+
+    Ids are compared by the least and greatest of each value, so an id with very
+    many lines is combined before the shuffle."""
+    spark = lines.sparkSession
+    use_utc(spark)
+    folder = run_folder(spark, "admission_register")
+    parsed = parse_admission_lines(lines)
+    parsed.accepted.select(*QUARANTINE_SCHEMA.names).write.parquet(f"{folder}/lines")
+    parsed.log_rejected(register.name)
+    accepted = spark.read.parquet(f"{folder}/lines")
+
+    values = ["name", "age", "admission_timestamp"]
+    bounds = [bound(v).alias(f"{name}_{v}") for v in values for name, bound in (("least", F.min), ("greatest", F.max))]
+    agrees = F.lit(True)
+    for v in values:
+        agrees = agrees & (F.col(f"least_{v}") == F.col(f"greatest_{v}"))
+    ids = accepted.filter("id != ''").groupBy("id").agg(F.count(F.lit(1)).alias("lines"), *bounds).withColumn("agrees", agrees)
+    ids.write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+
+    held_back = accepted.join(ids.filter("not agrees"), "id", "left_semi").unionByName(accepted.filter("id = ''"))
+    write_table(held_back, quarantine, QUARANTINE_SCHEMA, write=WRITE_TRUNCATE)
+    clean = ids.filter("agrees").select("id", *[F.col(f"least_{v}").alias(v) for v in values], "lines")
+    write_table(clean, register, REGISTER_SCHEMA, write=WRITE_TRUNCATE)
+    return read_table(spark, register)
+
+
 # --- jobs over a folder of tables ------------------------------------------
 
 
+def admission_register_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    database = f"hospital_{run_suffix()}"
+    tables = [TableRef("eventide", database, name) for name in ("admission_register", "admission_quarantine")]
+    return register_admissions(admission_lines(spark, tables_dir), *tables)
+
+
 def parse_admissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed admission records of every accepted line, repeats kept."""
     use_utc(spark)
@@ -182,3 +225,7 @@ ADMISSION_PARSE_COUNTS_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS accepted,
        count(*) FILTER (WHERE NOT ok) AS rejected
 FROM classified GROUP BY file_name"""
+
+ADMISSION_REGISTER_SQL = CLASSIFIED_ADMISSION_LINES_SQL + """
+SELECT id, min(name) AS name, min(age) AS age, CAST(min(ms) AS DOUBLE) / 1000.0 AS admission_timestamp, count(*) AS lines
+FROM accepted WHERE id <> '' GROUP BY id HAVING min(name) = max(name) AND min(age) = max(age) AND min(ms) = max(ms)"""

@@ -49,6 +49,8 @@ DAY_PARTITION_START, DAY_PARTITION_END = date(2025, 1, 1), date(2027, 1, 1)
 # Integer-range partitions of patient_count: [0, 100) in steps of 10.
 COUNT_RANGE_START, COUNT_RANGE_END, COUNT_RANGE_STEP = 0, 100, 10
 SHARD_MAX_ROWS = 5_000
+# Levels of the monthly report by the columns left out, one bit each.
+REPORT_LEVELS = {0b000: "ward", 0b001: "hospital", 0b011: "month", 0b111: "all"}
 PATIENT_COUNT_QUERY = "SELECT patient_count FROM ward_census"
 
 
@@ -110,6 +112,23 @@ def restatements_per_hospital(census: DataFrame) -> DataFrame:
     )
 
 
+def monthly_report(latest: DataFrame) -> DataFrame:
+    """Patient-days per ward, hospital and month, per hospital and month, per month,
+    and overall: one ``rollup``, whose grouping id tells subtotals from groups of
+    reports without a date. Hospital names that differ in case or spaces are one."""
+    name = F.trim(F.regexp_replace(F.lower("hospital"), r"(?U)\s+", " "))
+    usable = F.coalesce(F.col("patient_count") >= 0, F.lit(False))
+    rows = latest.select(F.to_date(F.trunc("count_date", "month")).alias("month"), name.alias("hospital"), "ward_id", "patient_count")
+    totals = rows.rollup("month", "hospital", "ward_id").agg(
+        F.grouping_id().alias("left_out"),
+        F.sum(F.when(usable, F.col("patient_count"))).alias("patient_days"),
+        F.count_if(usable).alias("ward_days"),
+        F.count_if(~usable).alias("missing_days"),
+    )
+    level = F.element_at(F.create_map(*[F.lit(v) for pair in REPORT_LEVELS.items() for v in pair]), F.col("left_out").cast("int"))
+    return totals.select(level.alias("level"), "month", "hospital", "ward_id", "patient_days", "ward_days", "missing_days")
+
+
 # --- jobs over a folder of tables ------------------------------------------
 
 
@@ -123,6 +142,12 @@ def census_latest_per_ward_day_job(spark: SparkSession, tables_dir: str) -> Data
     return latest_reports(ward_census(spark, tables_dir))
 
 
+def census_monthly_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly occupancy with subtotals, from each ward-day's current report."""
+    use_utc(spark)
+    return monthly_report(latest_reports(ward_census(spark, tables_dir)))
+
+
 def census_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each hospital's census reports restate an earlier report."""
     use_utc(spark)
@@ -281,3 +306,12 @@ WITH counts AS (SELECT ward_id, count_date, patient_count FROM ({CENSUS_LATEST_P
 SELECT a.ward_id, a.count_date, a.patient_count, avg(b.patient_count) AS mean_patients, count(*) AS days
 FROM counts a JOIN counts b ON a.ward_id = b.ward_id AND b.count_date BETWEEN a.count_date - 6 AND a.count_date
 GROUP BY ALL"""
+
+CENSUS_MONTHLY_REPORT_SQL = f"""
+WITH reports AS (
+  SELECT CAST(date_trunc('month', count_date) AS DATE) AS month, lower(trim(regexp_replace(hospital, '\\s+', ' ', 'g'))) AS hospital, ward_id, patient_count
+  FROM ({CENSUS_LATEST_PER_WARD_DAY_SQL}))
+SELECT CASE GROUPING(month, hospital, ward_id) WHEN 0 THEN 'ward' WHEN 1 THEN 'hospital' WHEN 3 THEN 'month' ELSE 'all' END AS level,
+       month, hospital, ward_id, CAST(sum(patient_count) FILTER (patient_count >= 0) AS BIGINT) AS patient_days,
+       count(*) FILTER (patient_count >= 0) AS ward_days, count(*) FILTER (patient_count IS NULL OR patient_count < 0) AS missing_days
+FROM reports GROUP BY ROLLUP (month, hospital, ward_id)"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide.functions.csv import csv_fields_sql as _csv_sql
 from eventide.functions.numbers import strict_integer_sql as _int_sql
 from eventide.functions.text import score_report_line
-from eventide.functions.times import MILLIS_PER_HOUR, millis_to_timestamp
+from eventide.functions.times import MILLIS_PER_HOUR, bucket_number, millis_to_timestamp
 from eventide.operators.aggregates import as_bigint, exact_sum, sum_per_key
 from eventide.operators.frequent import SUMMARY, FrequentValues
 from eventide.operators.records import ACCEPTED, Parsed, parse_game_lines
@@ -166,7 +166,7 @@ def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     so each slot is summed up before slots are joined to sessions: a user with
     very many events costs one row per slot."""
     use_utc(spark)
-    slot = F.col("event_ms") - F.pmod("event_ms", F.lit(SESSION_GAP_MS))
+    slot = bucket_number(F.col("event_ms"), SESSION_GAP_MS)
     slots = parse_game_lines(game_lines(spark, tables_dir)).accepted.groupBy("user", slot.alias("slot")).agg(
         F.min("event_ms").alias("first_ms"),
         F.max("event_ms").alias("last_ms"),
@@ -193,7 +193,7 @@ def busiest_players_hourly_job(
     twice the summary's error or more. ``events`` may be too low by one error, a
     thousandth of the hour's events."""
     use_utc(spark)
-    hour = F.floor(F.col("event_ms") / MILLIS_PER_HOUR).cast("bigint")
+    hour = bucket_number(F.col("event_ms"), MILLIS_PER_HOUR)
     events = parse_game_lines(game_lines(spark, tables_dir)).accepted.select(hour.alias("hour"), "user")
     hours = combine_per_key(events, "hour", "user", summary.count, SUMMARY, alias="summary", merge=summary.merge)
     found = hours.select("hour", "summary.rows", F.explode("summary.counts").alias("user", "events"))

@@ -265,3 +265,11 @@ SELECT DISTINCT message_id, make_timestamp(epoch_us(publish_time)) AS publish_ti
 READING_DELAYS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
 SELECT highway, date_trunc('hour', publish_time) AS window_start, list((publish_us - epoch_us(ts)) / 1e6 ORDER BY publish_us - epoch_us(ts)) AS delays
 FROM readings GROUP BY ALL"""
+BLOCKED_LANES_SQL = CLASSIFIED_LANE_MESSAGES_SQL + f"""
+, speeds AS (SELECT ws, latitude, longitude, highway, direction, lane, sensor_id, avg(speed) AS speed FROM {_sliding(60_000, 30_000)} GROUP BY ALL)
+SELECT epoch_ms(a.ws) AS window_start, a.sensor_id AS sensorId, b.sensor_id AS neighbour_id, a.speed, b.speed AS neighbour_speed
+FROM speeds a JOIN speeds b USING (ws, latitude, longitude, highway, direction)
+WHERE abs(a.lane - b.lane) = 1 AND a.speed < b.speed / 2"""
+LATEST_READINGS_SQL = CLASSIFIED_LANE_MESSAGES_SQL + """
+SELECT sensor_id AS sensorId, latitude, longitude, highway, direction, lane, ts AS timestamp, publish_time, speed
+FROM readings QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, publish_time DESC, message_id DESC) = 1"""

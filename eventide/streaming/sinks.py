@@ -99,9 +99,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged row with its batch id."""
-    return spark.read.parquet(folder).where(F.col(KIND) == UPDATES).drop(KIND)
+def read_log(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Every logged row with its batch id. Where no row may have been logged yet,
+    ``schema`` names the columns."""
+    reader = spark.read.schema(f"{schema}, {KIND} string, {BATCH_ID} long") if schema else spark.read
+    return reader.parquet(folder).where(F.col(KIND) == UPDATES).drop(KIND)
 
 
 def recent_updates(spark: SparkSession, folder: str) -> DataFrame:
