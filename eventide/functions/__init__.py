@@ -8,7 +8,7 @@ from eventide.functions.numbers import (
     shortest_decimal,
     strict_integer,
 )
-from eventide.functions.text import join_with_commas, needed_repair, repair_utf8, score_report_line
+from eventide.functions.text import needed_repair, repair_utf8, score_report_line
 from eventide.functions.times import (
     bucket_start_millis,
     millis_to_timestamp,
@@ -25,7 +25,6 @@ __all__ = [
     "csv_fields",
     "field",
     "finite_double",
-    "join_with_commas",
     "millis_to_seconds",
     "millis_to_timestamp",
     "needed_repair",

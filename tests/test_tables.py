@@ -133,3 +133,17 @@ def test_replace_that_fails_at_any_step_keeps_old_rows(spark, monkeypatch, step)
     assert sorted(map(tuple, spark.table(ref.name).collect())) == sorted(OLD)
     write_table(_rows(spark, NEW), ref, SCHEMA, write=WRITE_TRUNCATE)
     assert sorted(map(tuple, spark.table(ref.name).collect())) == sorted(NEW)
+
+
+def test_hourly_admissions_are_appended_to_the_table(spark):
+    from eventide.plans import admissions
+
+    # Lines made up for the test: id, name, age, milliseconds.
+    lines = spark.createDataFrame([("a,A,1,3600001",), ("b,B,2,3600002",), ("c,C,3,7200001",), ("bad",)], "value string")
+    target = TableRef("tests", f"hospital_{uuid.uuid4().hex[:8]}", "admissions")
+    create_table(spark, target, admissions.ADMISSIONS_TABLE_SCHEMA)
+    expected = [("1970-01-01-01-00", 2, "1970-01-01 01:00:00"), ("1970-01-01-02-00", 1, "1970-01-01 02:00:00")]
+    for runs in (1, 2):
+        returned = admissions.hourly_admissions(spark, lines, target)
+        assert sorted(map(tuple, returned.collect())) == expected
+        assert sorted(map(tuple, read_table(spark, target).collect())) == sorted(expected * runs)
