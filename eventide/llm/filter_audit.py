@@ -93,7 +93,7 @@ def mark_suspects(rows: DataFrame) -> DataFrame:
     same ``hash``."""
     blocks = min(MAX_BLOCKS, 1 << (rows.count() * COUNTERS_PER_ROW // BLOCK).bit_length())
     counts = rows.select("hash").mapInArrow(lambda batches: count_hashes(batches, blocks), "block long, places binary")
-    sketch = counts.groupBy("block").applyInArrow(merge_counts, "block long, bits array<long>")
+    sketch = stored(counts.groupBy("block").applyInArrow(merge_counts, "block long, bits array<long>"), "filter_audit")
     places = [F.shiftrightunsigned("hash", at).bitwiseAND(F.lit(BLOCK - 1)).cast("int") for at in PLACES]
     met_again = [F.getbit(F.get("bits", F.shiftright(at, 6)), at.bitwiseAND(F.lit(63))) == 1 for at in places]
     placed = rows.withColumn("block", F.col("hash").bitwiseAND(F.lit(blocks - 1)))

@@ -4,7 +4,11 @@ Every template is cut into word n-grams, of whose hashes winnowing keeps the
 least of each window. A text is winnowed alike; fingerprints found in the
 inverted index name a template and where in the text it would begin. Only there
 are text and template aligned, within a band that leaves room for inserted and
-missing words, which gives the share of the template that is matched and where.
+missing words, which gives the share of the template that is matched and where. A
+match counts only if it holds the phrases that tell the license from others.
+
+Of equal notices each has its place; repeated rows are each reported. Texts are
+read whole whatever their length.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.license_texts import TEMPLATES
+from eventide.llm.license_texts import TELLING, TEMPLATES
 from eventide.llm.texts import documents
 
 WORDS = re.compile(r"\w+")
@@ -58,11 +62,17 @@ def winnow(grams: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(picked)
 
 
+def in_line(words: list[str | None]) -> str:
+    """Words as a text in which phrases can be sought; None is no word."""
+    return f" {' '.join(word or '.' for word in words)} "
+
+
 class TemplateIndex:
     """Fingerprints of the templates: hash to (template, position)."""
 
-    def __init__(self, templates: Mapping[str, str], scan: Scan) -> None:
+    def __init__(self, templates: Mapping[str, str], scan: Scan, telling: Mapping[str, list[str]] = TELLING) -> None:
         self.words = {name: WORDS.findall(text.lower()) for name, text in templates.items()}
+        self.telling = {name: [in_line(WORDS.findall(phrase.lower())) for phrase in telling.get(name, [])] for name in templates}
         self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
             grams = gram_hashes(words, scan.gram_words)
@@ -96,29 +106,41 @@ def align(template: list[str], text: list[str | None], shift: int, band: int) ->
     return matched, -start, -start - length
 
 
-def scan_text(text: str, index: TemplateIndex, scan: Scan) -> list[tuple[str, int, int, int, float]]:
-    """``(license, start, end, matched words, coverage)`` by place in the text.
-    Of overlapping matches the one with most words counts, less for a template
-    matched in part or spread over other words; the others are then looked for
-    in the words that are left, so that a notice never hides its neighbour."""
-    words = [word.lower() for word in WORDS.findall(text)]  # lowering the text first could split words
+def candidate_places(words: list[str], index: TemplateIndex, scan: Scan) -> dict[str, set[int]]:
+    """By template, where in the text it would begin to match a shared fingerprint."""
     grams = gram_hashes(words, scan.gram_words)
     picked = winnow(grams, scan.window)
     shifts = defaultdict(set)
     for at in picked[np.isin(grams[picked], index.hashes)].tolist():
         for name, place in index.places[int(grams[at])]:
             shifts[name].add(at - place)
+    return shifts
+
+
+def scan_text(text: str, index: TemplateIndex, scan: Scan) -> list[tuple[str, int, int, int, float]]:
+    """``(license, start, end, matched words, coverage)`` by place in the text.
+    Of overlapping matches the one with most words counts, less for a template
+    matched in part or spread over other words; the others are then looked for
+    in the words that are left, so that a notice never hides its neighbour."""
+    words = [word.lower() for word in WORDS.findall(text)]  # lowering the text first could split words
+    shifts = candidate_places(words, index, scan)
+    whole = in_line(words) if shifts else ""
     left: list[str | None] = list(words)
     found: list[tuple[float, int, str, int, int, int]] = []
 
+    def holds(name: str, words_in_line: str) -> bool:
+        return all(phrase in words_in_line for phrase in index.telling[name])
+
     def look(name: str, shift: int) -> None:
         template = index.words[name]
         matched, start, end = align(template, left, shift, scan.band)
-        if matched >= scan.min_coverage * len(template):
+        if matched >= scan.min_coverage * len(template) and holds(name, in_line(left[start:end])):
             weight = matched * (matched / len(template)) * (matched / (end - start))
             heapq.heappush(found, (-weight, start, name, shift, end, matched))
 
     for name, candidates in shifts.items():
+        if not holds(name, whole):
+            continue
         reached = None
         for shift in sorted(candidates):
             if reached is not None and shift - reached <= scan.band // 2:

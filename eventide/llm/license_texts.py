@@ -1,5 +1,11 @@
 """License notices to look for: the short lines that documents carry and the
-texts that go with code."""
+texts that go with code. Notices of different licenses may differ in one word, so
+most come with phrases that a match must hold word for word."""
+
+#: Creative Commons licenses and their versions.
+CC_TERMS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0", "1.0")
+CREATIVE_COMMONS = {f"CC-{terms}-{version}": f"CC {terms} {version}" for terms in CC_TERMS for version in CC_VERSIONS}
 
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -19,6 +25,7 @@ TEMPLATES = {
     "GPL-3.0 header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
+    "GPL-1.0": "This work is licensed under the GNU General Public License, version 1.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-2.0 header": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
@@ -40,9 +47,6 @@ TEMPLATES = {
     "MPL-2.0": "This work is licensed under the Mozilla Public License, version 2.0.",
     "MPL-2.0 header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "BSD-3-Clause": "Released under the BSD 3-Clause License.",
     "BSD-3-Clause text": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -57,7 +61,34 @@ TEMPLATES = {
         notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
         above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
+    "ISC": "Released under the ISC License.",
     "ISC text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
+    **{name: f"Licensed under {title}." for name, title in CREATIVE_COMMONS.items()},
+}
+
+#: What a match must hold to be this license and no other.
+TELLING = {
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "Apache-2.0 header": ["Apache License, Version 2.0"],
+    "MIT": ["MIT License"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
+    "GPL-2.0": ["GNU General Public License, version 2"],
+    "GPL-2.0 header": ["GNU General Public License", "version 2 of"],
+    "GPL-2.0-only header": ["GNU General Public License version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3"],
+    "GPL-3.0 header": ["GNU General Public License", "version 3 of"],
+    "LGPL-2.1": ["Lesser General Public License, version 2.1"],
+    "LGPL-2.1 header": ["Lesser General Public License", "version 2.1 of"],
+    "LGPL-3.0": ["Lesser General Public License, version 3"],
+    "LGPL-3.0 header": ["Lesser General Public License", "version 3 of"],
+    "AGPL-3.0": ["Affero General Public License, version 3"],
+    "AGPL-3.0 header": ["Affero General Public License", "version 3 of"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "MPL-2.0 header": ["Mozilla Public License, v. 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause"],
+    "ISC": ["ISC License"],
+    **{name: [title] for name, title in CREATIVE_COMMONS.items()},
 }

@@ -2,16 +2,23 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Masking those may not be enough: a word that hardly ever occurs apart from one
-address still tells a reader whose address was there. For each entity and each
-word near it, the corpus gives
-
-    disclosure = PMI(entity, word) / information(entity)
-               = log(both * n / (with_entity * with_word)) / log(n / with_entity)
-
-with counts in documents: 1 when the word occurs only beside the entity, 0 when
-the two are independent. Words at or above one threshold are generalised (their
-shape is kept), at or above a higher one removed, wherever they stand in the
-documents that hold the entity.
+address still tells a reader whose address was there. Every word of a document is
+weighed against the entities next to it, that is, with no other entity between.
+With ``share(entity)`` and ``share(entity | word)`` the shares of all documents
+and of those with the word that hold the entity,
+
+    disclosure = log(share(entity | word) / share(entity)) / log(1 / share(entity))
+
+is 1 when the word gives the entity away and 0 when it says nothing about it. The
+second share is estimated as if the word had also been seen in ``prior`` average
+documents, so that few documents prove less than many, but even an entity of a
+single document gets its verdict. Words at or above one threshold are generalised
+(their shape is kept), at or above a higher one removed, wherever they stand in
+the documents that hold the entity.
+
+Missing texts count as empty, texts are read whole whatever their length, and
+repeated rows count once as a document but are each reported. Spans that start
+together are listed in the order of ``KINDS``.
 """
 
 from __future__ import annotations
@@ -34,18 +41,15 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-TERM = r"\p{L}[\p{L}\p{M}\p{N}'-]{2,}"
+TERM = r"\p{L}[\p{L}\p{M}\p{N}'-]+"
 #: Matches placed, and characters searched for a place, at a time.
 BLOCK, TEXT_BLOCK = 512, 4096
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    #: Characters on either side of an entity whose words are examined.
-    reach: int = 100
-    #: Different surroundings in which entity and word must meet, so that
-    #: copies of one passage prove nothing.
-    min_contexts: int = 3
+    #: Average documents that every word is taken to have been seen in besides its own.
+    prior: float = 1.0
     generalise: float = 0.8
     remove: float = 0.95
 
@@ -157,59 +161,48 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def nearby_terms(found: DataFrame, reach: int) -> DataFrame:
-    """A row for each entity and word near it: ``doc_id, text_key, entity,
-    context, start, end, term``. Words cut by the reach are left out."""
+def nearby_terms(found: DataFrame) -> DataFrame:
+    """A row for each entity and word next to it: ``doc_id, text_key, entity, start,
+    end, term``."""
 
     def surroundings(span: Column, i: Column) -> Column:
-        previous, following = F.get("spans", i - 1)["end"], F.get("spans", i + 1)["start"]
-        left = F.greatest(F.coalesce(previous, F.lit(0)), span["start"] - reach)
-        right = F.least(following, span["end"] + reach)  # the text may end before
+        left = F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))
+        right = F.coalesce(F.get("spans", i + 1)["start"], F.length("text"))
         return F.struct(
             entity(span).alias("entity"),
             part_of_text("blocks", left, span["start"]).alias("before"),
             part_of_text("blocks", span["end"], right).alias("after"),
             left.alias("left_from"),
             span["end"].alias("right_from"),
-            (left == span["start"] - reach).alias("left_cut"),
-            (right == span["end"] + reach).alias("right_cut"),
         )
 
     around = (
         found.filter(F.size("spans") > 0)
         .withColumn("blocks", in_blocks("text"))
         .select("doc_id", "text_key", F.inline(F.transform("spans", surroundings)))
-        .withColumn("context", F.xxhash64("before", "after"))
     )
     sides = []
-    for side, begin, cut in (("before", "left_from", F.col("left_cut") & (F.col("s.start") == 0)), ("after", "right_from", F.col("right_cut") & (F.col("s.end") == reach))):
-        words = with_words(around, side).filter(~cut)
-        at = F.col(begin)
-        sides.append(
-            words.select("doc_id", "text_key", "entity", "context", (at + F.col("s.start")).alias("start"), (at + F.col("s.end")).alias("end"), F.lower("s.value").alias("term"))
-        )
+    for side, begin in (("before", "left_from"), ("after", "right_from")):
+        places = [(F.col(begin) + F.col(f"s.{edge}")).alias(edge) for edge in ("start", "end")]
+        sides.append(with_words(around, side).select("doc_id", "text_key", "entity", *places, F.lower("s.value").alias("term")))
     return sides[0].unionByName(sides[1])
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, settings: Disclosure) -> DataFrame:
-    """``entity, term, disclosure`` of the pairs that reach a threshold."""
+def disclosure_scores(docs: DataFrame, near: DataFrame, prior: float) -> DataFrame:
+    """``entity, term, disclosure`` of every entity and word next to it. An entity
+    that all documents hold can't be given away."""
     document = F.struct("doc_id", "text_key")
-    pairs = (
-        near.groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct(document).alias("both"))
-        .filter(F.col("contexts") >= settings.min_contexts)
-    )
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct(document).alias("both"))
     entities = near.groupBy("entity").agg(F.countDistinct(document).alias("with_entity"))
     terms = (
         docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(TERM), F.lit(0)))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    n = F.lit(docs.count()).cast("double")
-    information = F.log(n / F.col("with_entity"))
-    shared = F.log(F.col("both") * n / (F.col("with_entity") * F.col("with_term")))
-    scored = pairs.join(entities, "entity").join(terms, "term").withColumn("disclosure", F.when(information > 0, shared / information))
-    return scored.filter(F.col("disclosure") >= settings.generalise).select("entity", "term", "disclosure")
+    share = F.col("with_entity") / F.lit(docs.count())
+    told = (F.col("both") + share * prior) / (F.col("with_term") + prior)
+    scored = pairs.join(entities, "entity").join(terms, "term")
+    return scored.select("entity", "term", F.when(share < 1, F.log(told / share) / -F.log(share)).alias("disclosure"))
 
 
 def telling_words(found: DataFrame, telling: DataFrame) -> DataFrame:
@@ -238,8 +231,9 @@ def find_personal_data(docs: DataFrame, settings: Disclosure = Disclosure()) ->
     indexes ``KINDS``), ``terms`` the words that disclose them (``start, kind,
     end, disclosure``). Both are empty for a missing or empty text."""
     found = stored(base_spans(docs).withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal_data")
-    near = stored(nearby_terms(found, settings.reach), "personal_data")
-    telling = stored(disclosing_terms(docs, near, settings), "personal_data")
+    near = stored(nearby_terms(found), "personal_data")
+    scores = disclosure_scores(docs, near, settings.prior)
+    telling = stored(scores.filter(F.col("disclosure") >= settings.generalise), "personal_data")
     spans = (
         stored(telling_words(found, telling), "personal_data")
         .groupBy("doc_id", "text_key", "start", "end")
@@ -278,10 +272,14 @@ def listed(spans: Column) -> Column:
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts by kind, the digest of the pattern matches, and all spans."""
-    found = find_personal_data(documents(spark, tables_dir))
+    """Counts by kind, the digest of the pattern matches, all spans, and how many
+    telling words would be generalised and removed."""
+    settings = Disclosure()
+    found = find_personal_data(documents(spark, tables_dir), settings)
     places = [F.transform(c, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))) for c in ("base", "terms")]
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
+    removed = F.size(F.filter("terms", lambda s: s["disclosure"] >= settings.remove)).cast("bigint")
     return found.select(
-        "doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.sort_array(F.concat(*places))).alias("spans")
+        "doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.sort_array(F.concat(*places))).alias("spans"),
+        (F.size("terms") - removed).alias("n_generalised"), removed.alias("n_removed"),
     )

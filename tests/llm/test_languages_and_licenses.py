@@ -126,3 +126,49 @@ def test_gnu_mozilla_and_bsd_notices():
         (f"{bsd} {third} THIS SOFTWARE IS PROVIDED", "BSD-3-Clause text"),
     ):
         assert [m[0] for m in scan_text(text, index, scan)] == [name]
+
+
+def test_the_word_that_tells_licenses_apart_decides():
+    scan = Scan()
+    index = TemplateIndex(TEMPLATES, scan)
+    for text, names in (
+        ("Released under the ISC License.", ["ISC"]),
+        ("Licensed under CC BY 3.0.", ["CC-BY-3.0"]),
+        ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+        ("This work is licensed under the GNU General Public License, version 1.", ["GPL-1.0"]),
+        ("This work is licensed under the GNU General Public License, version 4.", []),
+        ("Released under the XYZ License.", []),
+        ("Licensed under CC BY 9.0.", []),
+    ):
+        assert [m[0] for m in scan_text(text, index, scan)] == names
+
+
+def test_fingerprints_miss_no_notice_that_trying_every_place_finds(monkeypatch):
+    """Made-up texts of notices with a word changed, left out or put in near an end."""
+    scan = Scan()
+    index = TemplateIndex(TEMPLATES, scan)
+    rng = np.random.default_rng(4)
+    names = [name for name, text in TEMPLATES.items() if len(WORDS.findall(text)) >= 6]
+    texts = []
+    for _ in range(25):
+        parts = []
+        for name in rng.choice(names, 2):
+            words = TEMPLATES[name].split()
+            change = int(rng.integers(4))
+            words = {0: words, 1: ["Now", *words[1:]], 2: words[1:], 3: [words[0], "now", *words[1:]]}[change]
+            parts += [*rng.choice(["some", "plain", "words", "under", "license"], rng.integers(0, 9)), *words]
+        texts.append(" ".join(parts))
+    found = [scan_text(text, index, scan) for text in texts]
+    assert sum(map(len, found)) > 35
+    everywhere = lambda words, index, scan: {name: set(range(-scan.band, len(words))) for name in index.words}
+    monkeypatch.setattr("eventide.llm.license_scan.candidate_places", everywhere)
+    assert [scan_text(text, index, scan) for text in texts] == found
+
+
+def test_licenses_of_odd_rows(odd_documents, no_documents, make_documents):
+    assert scan_licenses(no_documents).count() == 0
+    assert scan_licenses(odd_documents).count() == 0
+    texts = [(1, "word " * 200_000 + "Released under the MIT License."), (2, "Licensed under CC BY 4.0."), (2, "Licensed under CC BY 4.0."), (None, "Licensed under CC BY 4.0.")]
+    found = sorted((str(r.doc_id), r.license, r.start) for r in scan_licenses(make_documents(texts)).collect())
+    assert found == [("1", "MIT", 1_000_000), ("2", "CC-BY-4.0", 0), ("2", "CC-BY-4.0", 0), ("None", "CC-BY-4.0", 0)]
