@@ -1,14 +1,15 @@
 """Language identification: multinomial naive Bayes over character n-grams.
 
 The n-grams (one to four characters, letter case ignored) are hashed into a
-fixed number of buckets. Labelled texts give each language's bucket counts; the
-matrix of log-probabilities, buckets by languages, goes to every task, and a
-batch of texts is scored by summing the matrix rows of their n-grams.
+fixed number of buckets. Labelled texts give each language's bucket counts, and the
+matrix of log-probabilities, buckets by languages, goes to every task. There each
+text becomes a sparse row of bucket counts, and batches of rows are multiplied with
+the matrix. Neither long texts nor many languages make a batch larger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,10 @@ from eventide.llm.texts import documents, whole_text
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-#: Characters scored at a time, which bounds a task's memory for any text.
+#: Characters cut into n-grams at a time, which bounds a task's memory for any text.
 CHUNK = 1 << 19
+#: Products of counts and log-probabilities held at a time.
+PRODUCTS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,15 @@ def ngram_buckets(characters: np.ndarray) -> np.ndarray:
     return (grams ^ (grams >> np.uint32(15))) & np.uint32(BUCKETS - 1)
 
 
-def characters_of(text: str) -> np.ndarray:
-    return np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-
-
-def text_chunks(text: str) -> Iterator[np.ndarray]:
-    """The whole text in pieces of bounded size, cut into n-gram buckets."""
-    for start in range(0, max(len(text), 1), CHUNK):
-        yield ngram_buckets(characters_of(text[start : start + CHUNK]))
+def bucket_counts(text: str) -> np.ndarray:
+    """How often the n-grams of the whole text fall into each bucket. Pieces overlap
+    by the n-grams that begin in one and end in the next."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    text = f" {text.lower()} "
+    for start in range(0, len(text), CHUNK):
+        characters = np.frombuffer(text[start : start + CHUNK + 3].encode("utf-32-le", "replace"), dtype=np.uint32)
+        counts += np.bincount(ngram_buckets(characters)[:CHUNK].ravel(), minlength=BUCKETS)
+    return counts
 
 
 def training_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
@@ -72,9 +76,7 @@ def train(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for language, text in zip(batch["lang"], batch["text"]):
-                total = counts.setdefault(language, np.zeros(BUCKETS, dtype=np.int64))
-                for buckets in text_chunks(text):
-                    total += np.bincount(buckets.ravel(), minlength=BUCKETS)
+                counts[language] = counts.get(language, 0) + bucket_counts(text)
         for language, total in counts.items():
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": language, "bucket": used, "n": total[used]})
@@ -88,17 +90,37 @@ def train(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5
     return LanguageModel([row["lang"] for row in rows], np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
 
 
-def score_text(languages: list[str], log_probabilities: np.ndarray, text: str | None) -> tuple[str, float]:
-    """The most likely language and its probability. Neighbouring n-grams
-    overlap, so the evidence of the four lengths is averaged, not added."""
-    if not text or not languages or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    total = np.zeros(len(languages))
-    for buckets in text_chunks(text):
-        total += log_probabilities[buckets.ravel()].sum(axis=0, dtype=np.float64)
-    relative = np.exp((total - total.max()) / 4)
-    best = int(relative.argmax())
-    return languages[best], float(relative[best] / relative.sum())
+def score_texts(languages: list[str], log_probabilities: np.ndarray, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+    """The most likely language of each text and its probability. Neighbouring
+    n-grams overlap, so the evidence of the four lengths is averaged, not added."""
+    found: list[tuple[str, float]] = []
+    waiting: list[int] = []
+    buckets: list[np.ndarray] = []
+    counts: list[np.ndarray] = []
+
+    def score() -> None:
+        starts = np.cumsum([0, *map(len, buckets)])[:-1]
+        products = log_probabilities[np.concatenate(buckets)] * np.concatenate(counts)[:, None]
+        totals = np.add.reduceat(products, starts, axis=0)
+        relative = np.exp((totals - totals.max(axis=1, keepdims=True)) / 4)
+        for at, row in zip(waiting, relative):
+            found[at] = languages[int(row.argmax())], float(row.max() / row.sum())
+        for held in (waiting, buckets, counts):
+            held.clear()
+
+    for text in texts:
+        found.append((UNKNOWN, 0.0))
+        if text and languages and any(map(str.isalpha, text)):
+            counted = bucket_counts(text)
+            used = np.flatnonzero(counted)
+            waiting.append(len(found) - 1)
+            buckets.append(used)
+            counts.append(counted[used].astype(float))
+            if sum(map(len, buckets)) * len(languages) >= PRODUCTS:
+                score()
+    if waiting:
+        score()
+    return found
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
@@ -109,7 +131,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([score_text(*shared.value, text) for text in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(score_texts(*shared.value, texts), columns=["lang_pred", "score"])
 
     return predict(text)
 

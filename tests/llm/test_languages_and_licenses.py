@@ -1,7 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventide.llm.language_id import UNKNOWN, held_out, identify_languages, identify_languages_job, score_text, text_chunks, train
+from eventide.llm import language_id
+from eventide.llm.language_id import UNKNOWN, held_out, identify_languages, identify_languages_job, score_texts, train
 from eventide.llm.license_scan import WORDS, Scan, TemplateIndex, align, scan_licenses, scan_text
 from eventide.llm.license_texts import TEMPLATES
 from eventide.llm.texts import documents
@@ -33,12 +34,33 @@ def test_odd_texts_and_models(odd_documents, no_documents):
     assert {r.lang_pred for r in identify_languages(odd_documents, train(no_documents)).collect()} == {UNKNOWN}
 
 
-def test_score_is_the_sum_over_ngrams():
+def one_by_one(text, table):
+    """Log-likelihoods summed over one n-gram after the other."""
+    characters, total = [ord(c) for c in f" {text.lower()} "], 0
+    for at in range(len(characters)):
+        value = 0
+        for n in range(4):
+            following = characters[at + n] if at + n < len(characters) else 0
+            value = (value * 0x9E3779B1 + following) % 2**32 if n else following
+            mixed = value * 0x85EBCA6B % 2**32
+            total = total + table[(mixed ^ mixed >> 15) % (1 << 15)].astype(float)
+    return total
+
+
+def test_scores_equal_adding_up_every_ngram(monkeypatch):
+    """Also where a text is cut into pieces and a batch into several products."""
     rng = np.random.default_rng(1)
     table = np.log(rng.dirichlet(np.ones(1 << 15), 3).T).astype(np.float32)
-    text = "some text with a few n-grams"
-    total = sum(table[b].astype(float) for chunk in text_chunks(text) for b in chunk.ravel())
-    assert score_text(["a", "b", "c"], table, text)[0] == "abc"[int(total.argmax())]
+    texts = ["some text with a few n-grams", None, "", "12 +", "Straße İstanbul 漢字 𝒳 " * 9, "a", "x" * 64 + "yz" * 40]
+    for name, size in (("CHUNK", 1 << 19), ("CHUNK", 16), ("PRODUCTS", 50)):
+        monkeypatch.setattr(language_id, name, size)
+        for text, (found, score) in zip(texts, score_texts(["a", "b", "c"], table, texts)):
+            if not any(map(str.isalpha, text or "")):
+                assert (found, score) == (UNKNOWN, 0.0)
+                continue
+            total = one_by_one(text, table)
+            relative = np.exp((total - total.max()) / 4)
+            assert found == "abc"[int(total.argmax())] and abs(score - relative.max() / relative.sum()) < 1e-6
 
 
 def test_notices_with_changed_words(make_documents):
