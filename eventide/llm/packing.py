@@ -1,14 +1,21 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Best fit, largest first: a document goes where the least room is left over. If
-no open sequence has room, a new one is opened at the length that costs least
-per word, counting a fixed cost per sequence and attention that grows with the
-square of its length. In the end each sequence shrinks to the shortest permitted
-length that holds its contents.
+no open sequence has room, a new one is opened. Its length depends on what is still
+to be packed: each permitted length is filled in thought, and the one that costs
+least per word packed is taken, counting a fixed cost per sequence and attention
+that grows with the square of its length. In the end each sequence shrinks to the
+shortest permitted length that holds its contents. Should a single length have cost
+less than the mix, it is used instead.
+
+Of equal documents each is packed; the order of rows decides ties. A missing text
+has no words.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,23 +35,50 @@ class Sequences:
     fixed_cost: float = 256.0
     #: Length at which attention costs as much as everything else.
     attention_scale: float = 65536.0
-    #: Documents packed together; only their last sequences stay part empty.
-    group_rows: int = 50_000
+    #: Pieces packed together; only their last sequences stay part empty.
+    group_pieces: int = 50_000
 
-    def cost_per_word(self, length: int) -> float:
-        return self.fixed_cost / length + 1 + length / self.attention_scale
+    def cost(self, length: int) -> float:
+        return self.fixed_cost + length + length * length / self.attention_scale
 
 
-def best_fit(lengths: list[int], sequences: Sequences) -> tuple[list[int], list[int], list[int]]:
-    """For pieces given largest first: sequence and offset of each, and the
-    final capacity of every sequence. Pieces may not exceed the longest length."""
+class Remaining:
+    """The lengths of the pieces still to be packed."""
+
+    def __init__(self, lengths: list[int]) -> None:
+        self.counts = Counter(lengths)
+        self.present = sum(1 << length for length in self.counts)
+
+    def remove(self, length: int) -> None:
+        self.counts[length] -= 1
+        if not self.counts[length]:
+            self.present ^= 1 << length
+
+    def fill(self, room: int) -> int:
+        """Words that a sequence of ``room`` words would get, largest pieces first."""
+        left, below = room, room + 1
+        while fitting := self.present & ((1 << min(left + 1, below)) - 1):
+            below = fitting.bit_length() - 1
+            left -= below * min(self.counts[below], left // below)
+        return room - left
+
+
+def best_fit(lengths: list[int], sequences: Sequences, only: int | None = None) -> tuple[list[int], list[int], list[int]]:
+    """For pieces given largest first: sequence and offset of each, and the final
+    capacity of every sequence. Pieces may not exceed the longest length. With
+    ``only``, all sequences are opened at that length."""
     permitted = sorted(sequences.lengths)
-    cheapest = [min((c for c in permitted if c >= need), key=sequences.cost_per_word) for need in permitted]
+    holding = lambda words: permitted[bisect_left(permitted, words)]
+    left_over = Remaining(lengths)
     by_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set if some sequence has room for r more words
-    opened: list[int] = []
     filled: list[int] = []
     places, offsets = [], []
+
+    def cost_per_word(capacity: int) -> float:
+        words = left_over.fill(capacity)
+        return sequences.cost(holding(words)) / words
+
     for length in lengths:
         fitting = rooms >> length
         if fitting:
@@ -53,16 +87,23 @@ def best_fit(lengths: list[int], sequences: Sequences) -> tuple[list[int], list[
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            at, room = len(opened), cheapest[next(i for i, c in enumerate(permitted) if c >= length)]
-            opened.append(room)
+            at, room = len(filled), only or min((c for c in permitted if c >= length), key=cost_per_word)
             filled.append(0)
+        left_over.remove(length)
         places.append(at)
         offsets.append(filled[at])
         filled[at] += length
         if left := room - length:
             by_room.setdefault(left, []).append(at)
             rooms |= 1 << left
-    return places, offsets, [next(c for c in permitted if c >= words) for words in filled]
+    return places, offsets, [holding(words) for words in filled]
+
+
+def cheapest_fit(lengths: list[int], sequences: Sequences) -> tuple[list[int], list[int], list[int]]:
+    """The mix of lengths, or the single length that costs less."""
+    single = [length for length in sorted(sequences.lengths) if lengths and length >= lengths[0]]
+    ways = [best_fit(lengths, sequences, only) for only in (None, *single)]
+    return min(ways, key=lambda way: sum(map(sequences.cost, way[2])))
 
 
 def pack_documents(docs: DataFrame, sequences: Sequences = Sequences()) -> DataFrame:
@@ -75,10 +116,11 @@ def pack_documents(docs: DataFrame, sequences: Sequences = Sequences()) -> DataF
     sized = stored(
         docs.select(F.col("doc_id").cast("bigint"), count_words(whole_text()).alias("words"), F.monotonically_increasing_id().alias("row")), "packing"
     )
-    groups = max(1, -(-sized.count() // sequences.group_rows))
+    n_pieces = F.greatest(F.ceil(F.col("words") / longest), F.lit(1))
+    groups = max(1, -(-(sized.agg(F.sum(n_pieces)).first()[0] or 0) // sequences.group_pieces))
     start = F.col("piece") * longest
     pieces = (
-        sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("words") / longest) - 1, F.lit(0)))))
+        sized.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
         .withColumn("start", start)
         .withColumn("length", F.least(F.lit(longest), F.col("words") - start))
         .withColumn("group", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
@@ -87,7 +129,7 @@ def pack_documents(docs: DataFrame, sequences: Sequences = Sequences()) -> DataF
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("row", "ascending"), ("piece", "ascending")])
         lengths = [n for n in table["length"].to_pylist() if n]
-        places, offsets, capacities = best_fit(lengths, sequences)
+        places, offsets, capacities = cheapest_fit(lengths, sequences)
         none = [None] * (table.num_rows - len(lengths))
         first = table["group"][0].as_py() << 32
         found = {

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import warc
-from eventide.llm.packing import Sequences, best_fit, pack_documents
+from eventide.llm.packing import Sequences, best_fit, cheapest_fit, pack_documents
 from eventide.llm.source_mix import Mix, Quota, mix_rows, plan_mix, route, source_quotas
 from eventide.llm.texts import stored
 from eventide.session import run_folder
@@ -65,7 +65,7 @@ def test_sources_meet_their_targets(make_documents, odd_documents, no_documents)
 
 
 def test_pieces_fill_sequences_without_overlap(odd_documents, make_documents, no_documents):
-    sequences = Sequences(lengths=(64, 256, 1024), group_rows=100)
+    sequences = Sequences(lengths=(64, 256, 1024), group_pieces=100)
     texts = [(i, "w " * (i * 7919 % 1500)) for i in range(400)]
     for docs, expected in ((make_documents(texts), texts), (odd_documents, [*ODD_TEXTS, (11, "a source that is missing")])):
         rows = pack_documents(docs, sequences).collect()
@@ -93,6 +93,45 @@ def test_best_fit_prefers_the_least_room():
     assert places == [0, 1, 1, 0, 2] and offsets == [0, 0, 600, 700, 0] and capacities == [1000, 1000, 100]
 
 
+def plain_best_fit(lengths, sequences):
+    """Capacities of all sequences, trying every open one for every piece."""
+    sequences_open, left = [], list(lengths)
+
+    def cost_per_word(capacity):
+        words = 0
+        for piece in left:
+            words += piece if words + piece <= capacity else 0
+        return sequences.cost(min(c for c in sequences.lengths if c >= words)) / words
+
+    for piece in lengths:
+        fitting = [s for s in sequences_open if s[0] - s[1] >= piece]
+        if fitting:
+            best = min(fitting, key=lambda s: s[0] - s[1])
+        else:
+            best = [min((c for c in sorted(sequences.lengths) if c >= piece), key=cost_per_word), 0]
+            sequences_open.append(best)
+        best[1] += piece
+        left.remove(piece)
+    return sorted(min(c for c in sequences.lengths if c >= words) for _, words in sequences_open)
+
+
+def test_lengths_are_chosen_from_what_is_left_to_pack():
+    sequences = Sequences()
+    total = lambda capacities: sum(map(sequences.cost, capacities))
+    opened = {}
+    for name, lengths in {
+        "short": [256] * 400, "just over half": [2100] * 60, "long": [5000] * 9 + [3000] * 9, "mixed": [i * i % 8191 + 1 for i in range(700)], "few": [40, 30],
+    }.items():
+        lengths.sort(reverse=True)
+        mixed = best_fit(lengths, sequences)
+        assert sorted(mixed[2]) == plain_best_fit(lengths, sequences)
+        chosen = cheapest_fit(lengths, sequences)[2]
+        singles = [best_fit(lengths, sequences, only)[2] for only in sequences.lengths if only >= lengths[0]]
+        assert total(chosen) <= min(map(total, [mixed[2], *singles]))
+        opened[name] = set(mixed[2])
+    assert max(opened["short"]) == 4096 and 8192 in opened["just over half"] and opened["few"] == {512}
+
+
 def test_pages_survive_the_archives(spark):
     long_page = "<p>é𝒳</p>" * 40_000
     pages = [(1, "http://a/\r\nX: y", long_page), (2, None, long_page), (9, "u", long_page), (-3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "no id"), (6, "", "")]
