@@ -5,7 +5,11 @@ position, and stream through each task once. The first occurrences of a line
 wait until enough documents hold it; after that its lines are marked as they
 pass. A very common line may fill several partitions: what is undecided at a
 partition's edges is settled from the counts of both sides. The result is a
-compressed bitmap per document, so texts are joined with decisions only once.
+compressed bitmap per document. Only texts that lose a line are shuffled to meet
+their bitmaps; the others pass straight through.
+
+Of repeated rows each gets the same result, and they count as one document. Texts
+are read whole whatever their length.
 """
 
 from __future__ import annotations
@@ -22,8 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.llm.membership import mark_possible_members
 from eventide.llm.texts import documents, same_document, stored, text_key, whole_text
 
+#: Occurrences held until their line proves frequent; more are settled afterwards.
+MOST_WAITING = 50_000
 LINES = "doc_id long, text_key long, position int, line binary"
 
 
@@ -50,8 +57,8 @@ def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def mark_frequent(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
     """Stream sorted lines; yield those known to be frequent (``line`` null),
-    those to be settled with other partitions (``line`` set), and for the first
-    and last line how many documents hold it here (``n_documents`` set)."""
+    those to be settled with other partitions (``line`` set), and for the lines to
+    be settled how many documents hold them here (``n_documents`` set)."""
     out: list[tuple] = []
 
     def rows() -> Iterator[tuple]:
@@ -70,21 +77,26 @@ def mark_frequent(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iter
 
     n_runs = 0
     for line, occurrences in groupby(rows(), key=lambda row: row[3]):
-        n_runs, waiting, n, previous = n_runs + 1, [], 0, None
+        n_runs, waiting, n, previous, unsettled = n_runs + 1, [], 0, None, False
         for doc_id, key, position, _ in occurrences:
             if (doc_id, key) != previous:
                 previous, n = (doc_id, key), n + 1
             if n < min_documents:
                 waiting.append((doc_id, key, position))
+                if len(waiting) == MOST_WAITING:  # a text may repeat a line without end
+                    out.extend((*row, line, None) for row in waiting)
+                    waiting.clear()
+                    unsettled = True
+                    yield flush()
                 continue
             out.extend((*row, None, None) for row in waiting)
             waiting.clear()
             out.append((doc_id, key, position, None, None))
             if len(out) >= 50_000:
                 yield flush()
-        if n_runs == 1:
+        if counted := n_runs == 1 or unsettled:
             edge(line, n, waiting)
-    if n_runs > 1:
+    if n_runs and not counted:
         edge(line, n, waiting)
     if out:
         yield flush()
@@ -143,15 +155,16 @@ def kept_lines(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
 def without_repeated_lines(docs: DataFrame, text: Column, min_documents: int = 10) -> DataFrame:
     """``docs`` as struct ``document``, with ``n_lines``, ``n_dropped`` and the
     remaining ``kept_text``."""
-    bitmaps = keep_bitmaps(docs, min_documents)
+    bitmaps = stored(keep_bitmaps(docs, min_documents), "repeated_lines")
     rows = docs.select(F.struct("*").alias("document"), "doc_id", text_key(text).alias("text_key"), text.alias("text"))
-    joined = rows.join(bitmaps.hint("shuffle_hash"), same_document(rows, bitmaps), "left")
-    return joined.select(
-        "document",
-        (F.regexp_count("text", F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
-        F.coalesce("n_dropped", F.lit(0).cast("bigint")).alias("n_dropped"),
-        kept_lines("text", "bitmap").alias("kept_text"),
-    )
+    marked = mark_possible_members(rows, bitmaps, F.xxhash64(F.col("doc_id").cast("bigint"), "text_key"))
+    losing = marked.filter("member")
+    joined = losing.join(bitmaps.hint("shuffle_hash"), same_document(losing, bitmaps), "left")
+    n_lines = (F.regexp_count("text", F.lit("\n")) + 1).cast("bigint").alias("n_lines")
+    n_dropped = F.coalesce("n_dropped", F.lit(0).cast("bigint")).alias("n_dropped")
+    changed = joined.select("document", n_lines, n_dropped, kept_lines("text", "bitmap").alias("kept_text"))
+    whole = marked.filter("not member").select("document", n_lines, F.lit(0).cast("bigint").alias("n_dropped"), F.col("text").alias("kept_text"))
+    return changed.unionByName(whole)
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.membership import mark_possible_members
 from eventide.llm.repeated_lines import without_repeated_lines
 from eventide.llm.simhash import SMALL_GROUP, near_duplicate_links, near_duplicates
 from eventide.llm.texts import whole_text
@@ -108,3 +110,16 @@ def test_components_of_chains_and_stars(spark):
 def test_kept_text_is_the_text_when_nothing_repeats(make_documents):
     texts = [(i, hashlib.md5(str(i).encode()).hexdigest() + "\r\n\n x ") for i in range(5)]
     assert kept(make_documents(texts), 10) == Counter((i, 3, 0, t) for i, t in texts)
+
+
+def test_texts_that_repeat_a_line_without_end(make_documents):
+    texts = [(1, "\n".join(["shared"] * 60_000 + ["own"])), (2, "alone\n" * 110_000)] + [(i, f"shared\n{i}") for i in range(3, 14)]
+    assert kept(make_documents(texts), 10) == drop_lines(texts, 10)
+
+
+def test_no_member_is_missed_and_few_others_are_marked(spark):
+    rows = spark.range(40_000).selectExpr("id", "xxhash64(id) as h")
+    marked = mark_possible_members(rows, rows.filter("id % 4 = 0"), F.col("h"))
+    assert marked.count() == 40_000 and marked.filter("id % 4 = 0 and not member").count() == 0
+    assert marked.filter("id % 4 <> 0 and member").count() < 3_000
+    assert mark_possible_members(rows, rows.limit(0), F.col("h")).filter("member").count() == 0
