@@ -3,7 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 from eventide.llm.exact_copies import exact_copies, mark_possible_repeats
-from eventide.llm.host_rules import Rules, judge_documents
+from eventide.llm.host_rules import Rules, host_verdicts, judge_documents, text_measures
 from tests.llm.conftest import ODD_TEXTS, words_of
 
 
@@ -62,3 +62,41 @@ def test_documents_go_with_a_host_that_mostly_fails(make_documents):
     docs = docs.union(make_documents([(300, good), (301, bad)], source=None))
     kept = {r.doc_id for r in judge_documents(docs, Rules()).filter("kept").collect()}
     assert kept == {*range(1000, 1200), 200, 300}
+
+
+def test_a_host_goes_by_any_rule_that_it_mostly_fails(make_documents):
+    words = [f"word{i}" for i in range(60)]
+    styles = {
+        "fine": " ".join(words),
+        "scattered": " ".join(chr(0x400 + i) for i in range(60)),
+        "symbols": " ".join(f"<{w}>" for w in words),
+        "repeated_lines": "\nmore\n".join(words),
+        "unspaced": " ".join("漢字仮名交じり文" * 3 + str(i) for i in range(60)),
+    }
+    docs = make_documents([(0, styles["fine"])], source="first")
+    for n, (host, text) in enumerate(styles.items(), start=1):
+        docs = docs.union(make_documents([(1000 * n + i, styles["fine"] if i < 10 else text) for i in range(60)], source=host))
+    got = judge_documents(docs).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.host for r in got if r.kept} == {"first", "fine", "unspaced"}
+    for row in got:
+        assert row.kept or max(row.failure_rates.asDict(), key=row.failure_rates.asDict().get) == row.host
+
+
+def test_rates_are_shrunk_towards_those_of_all_hosts(make_documents):
+    """Equal to the beta prior worked out host by host."""
+    texts = ["too short", " ".join(f"w{i}" for i in range(60))]
+    failing = {"a": (30, 40), "b": (5, 50), "c": (0, 30), "d": (1, 1)}
+    docs = None
+    for host, (bad, n) in failing.items():
+        rows = make_documents([(i, texts[i >= bad]) for i in range(n)], source=host)
+        docs = rows if docs is None else docs.union(rows)
+    total = sum(n for _, n in failing.values())
+    mean = sum(bad for bad, _ in failing.values()) / total
+    spread = sum(n * (bad / n - mean) ** 2 for bad, n in failing.values()) / total
+    strength = mean * (1 - mean) / (spread - mean * (1 - mean) * len(failing) / total) - 1
+    strength = min(max(strength, 1), 1000)
+    for row in host_verdicts(text_measures(docs), Rules()).collect():
+        bad, n = failing[row.host]
+        assert abs(row.failure_rates.short - (bad + mean * strength) / (n + strength)) < 1e-9
+        assert row.failure_rates.repetitive == 0
