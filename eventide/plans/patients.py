@@ -1,10 +1,10 @@
 """Patient-table writes under a declared schema with REQUIRED fields.
 
-Batches are applied one at a time in ascending ``batch_id``, each under the
-table's create and write dispositions (:mod:`eventide.sinks.tables`). A batch
-with a null in a REQUIRED field fails alone and leaves the table unchanged;
-so does a batch refused by write-if-empty. The input is staged once,
-partitioned by batch, so each batch write reads only its own partition.
+Batches apply in ascending ``batch_id``, each under the table's create and write
+dispositions (:mod:`eventide.sinks.tables`). A batch with a null in a REQUIRED
+field fails alone and leaves the table unchanged; so does a batch refused by
+write-if-empty. One aggregate finds the batches that pass, and one write stores
+the rows that are left standing in the end, however many batches there are.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from eventide.functions.names import name_key
 from eventide.operators.records import parse_admission_lines
-from eventide.operators.schema import TableSchema, is_required_violation, required_field_report
-from eventide.session import run_folder, run_suffix, use_utc
+from eventide.operators.schema import TableSchema, required_field_report
+from eventide.session import run_suffix, use_utc
 from eventide.sinks.tables import (
     CREATE_IF_NEEDED,
     CREATE_NEVER,
     WRITE_APPEND,
     WRITE_EMPTY,
     WRITE_TRUNCATE,
-    TableNotEmptyError,
+    table_exists,
     write_table,
 )
 from eventide.sources.tables import TableRef, read_parquet_table, read_table
@@ -61,32 +61,38 @@ def write_batches(
     create: str,
     write: str,
     schema: TableSchema = PATIENT_SCHEMA,
-    staging_dir: str | None = None,
 ) -> list[BatchOutcome]:
-    """Apply each batch in ascending ``batch_id`` to ``target``; returns what
-    happened to every batch. A batch with a REQUIRED null, or refused by
-    write-if-empty, leaves the table as it was and the job goes on; a missing
-    table under create-never, or any other failure, stops the job."""
+    """Bring ``target`` to the state that applying each batch in ascending
+    ``batch_id`` would leave; returns what happened to every batch.
+
+    A batch with a REQUIRED null, or refused by write-if-empty, changes nothing
+    and the job goes on. A missing table under create-never, or any other
+    failure, stops the job before the table has changed. Rows without a
+    ``batch_id`` belong to no batch."""
     spark = batches.sparkSession
-    staging_dir = staging_dir or run_folder(spark, "patient_batches")
-    batches.write.partitionBy("batch_id").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir)
-    batch_ids = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
-    outcomes = []
-    for batch_id in batch_ids:
-        rows = staged.where(F.col("batch_id") == batch_id).select(*schema.names)
-        try:
-            write_table(rows, target, schema, create=create, write=write)
-            outcomes.append(BatchOutcome(batch_id, True))
-        except TableNotEmptyError as refused:
-            outcomes.append(BatchOutcome(batch_id, False, str(refused)))
-        except Exception as error:
-            # A REQUIRED null fails this batch alone; any other failure stops
-            # the job rather than being mistaken for a bad batch.
-            if not is_required_violation(error):
-                raise
-            outcomes.append(BatchOutcome(batch_id, False, f"batch {batch_id} has a null in a REQUIRED field"))
-    return outcomes
+    report = required_field_report(batches.where("batch_id is not null"), schema, ["batch_id"])
+    passes = {row.batch_id: row.passes for row in report.select("batch_id", "passes").collect()}
+    passing = sorted(batch_id for batch_id, passed in passes.items() if passed)
+    if write == WRITE_EMPTY:
+        has_rows = table_exists(spark, target) and not read_table(spark, target).isEmpty()
+        accepted = [] if has_rows else passing[:1]
+    else:
+        accepted = passing
+    standing = accepted[-1:] if write == WRITE_TRUNCATE else accepted
+    rows = batches.where(F.col("batch_id").isin(standing)).select(*schema.names)
+    # Without a batch to write, the table is still created or found missing.
+    write_table(rows, target, schema, create=create, write=write if standing else WRITE_APPEND)
+
+    written = set(accepted)
+
+    def outcome(batch_id: int) -> BatchOutcome:
+        if not passes[batch_id]:
+            return BatchOutcome(batch_id, False, f"batch {batch_id} has a null in a REQUIRED field")
+        if batch_id not in written:
+            return BatchOutcome(batch_id, False, f"table {target.name} already has rows")
+        return BatchOutcome(batch_id, True)
+
+    return [outcome(batch_id) for batch_id in sorted(passes)]
 
 
 # --- jobs over a folder of tables ------------------------------------------
