@@ -159,7 +159,11 @@ def near_duplicate_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
         F.array(*[F.struct(F.lit(signed(keep)).alias("keep"), F.lit(signed(flip)).alias("flip")) for keep, flip in variants(distance)]),
         lambda v: F.col("fingerprint").bitwiseAND(v["keep"]).bitwiseXOR(v["flip"]),
     )
-    rows = distinct.select(F.explode(emitted).alias("emitted"), "fingerprint").repartition("emitted").sortWithinPartitions("emitted")
+    # Each fingerprint becomes over a hundred rows. A stated number of tasks keeps
+    # adaptive execution from leaving that to a few, as it does with small input.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread_out = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    rows = spread_out.select(F.explode(emitted).alias("emitted"), "fingerprint").repartition("emitted").sortWithinPartitions("emitted")
     return rows.mapInArrow(lambda batches: spanning_links(batches, distance), "a long, b long")
 
 
