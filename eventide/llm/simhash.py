@@ -161,8 +161,9 @@ def near_duplicate_links(distinct: DataFrame, distance: int = 3) -> DataFrame:
     )
     # Each fingerprint becomes over a hundred rows. A stated number of tasks keeps
     # adaptive execution from leaving that to a few, as it does with small input.
+    # Rows dealt by the plain column would count as dealt already, hence its hash.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread_out = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    spread_out = distinct.select("fingerprint").repartition(tasks, F.xxhash64("fingerprint"))
     rows = spread_out.select(F.explode(emitted).alias("emitted"), "fingerprint").repartition("emitted").sortWithinPartitions("emitted")
     return rows.mapInArrow(lambda batches: spanning_links(batches, distance), "a long, b long")
 
