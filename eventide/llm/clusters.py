@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.texts import Handover
 from eventide.llm.vectors import matrix, whole_numbers
-from eventide.session import run_folder
 from eventide.sources.tables import read_parquet_table
 
 #: What a batch reports per cluster besides the sums of its components.
@@ -142,11 +142,6 @@ def first_centroids(vectors: DataFrame, means: KMeans) -> np.ndarray:
     return np.array([row.vector for row in chosen], dtype=np.int64).reshape(-1, means.components)
 
 
-def _delete(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def cluster_vectors(embeddings: DataFrame, means: KMeans = KMeans()) -> DataFrame:
     """``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``
     per vector row, repeated ones too.
@@ -155,22 +150,17 @@ def cluster_vectors(embeddings: DataFrame, means: KMeans = KMeans()) -> DataFram
     Vectors with missing or infinite components, or another number of them,
     have no row. With fewer vectors than clusters each starts one; equal vectors
     all go to the first of their centroids."""
-    spark = embeddings.sparkSession
-    base = run_folder(spark, "clusters")
+    rounds = Handover(embeddings.sparkSession, "clusters")
     unassigned = [F.lit(0).alias("cluster"), F.lit(float("-inf")).alias("bound")]
-    whole_numbers(embeddings, means.scale, means.components, *unassigned).write.parquet(f"{base}/start")
-    vectors, written = spark.read.parquet(f"{base}/start"), f"{base}/start"
+    vectors = rounds.store(whole_numbers(embeddings, means.scale, means.components, *unassigned))
     centroids = first_centroids(vectors, means)
     if not len(centroids):
         return _with_clusters(vectors.withColumn("distance", F.lit(0).cast("bigint")), [], centroids)
 
     allowance = np.zeros(len(centroids))
     for turn in range(means.rounds + 1):
-        folder = f"{base}/{turn}"
         held = vectors.select("vec_id", "vector", "cluster", "bound")
-        held.mapInArrow(lambda batches: assign(batches, centroids, allowance), ASSIGNED).write.parquet(folder)
-        _delete(spark, written)  # made by this run, and no longer read
-        vectors, written = spark.read.schema(ASSIGNED).parquet(folder), folder
+        vectors = rounds.store(held.mapInArrow(lambda batches: assign(batches, centroids, allowance), ASSIGNED))
         totals = gather_totals(vectors, centroids)
         if turn < means.rounds:
             counts = totals[:, COUNT, None]

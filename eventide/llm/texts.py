@@ -45,3 +45,20 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     folder = run_folder(rows.sparkSession, job)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Handover:
+    """Results that follow one another, each made from the one before: stored in
+    a folder of this run, of which only the latest result is kept."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._base, self._count = spark, run_folder(spark, job), 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = f"{self._base}/{self._count}"
+        rows.write.parquet(folder)
+        if self._count:
+            before = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._base}/{self._count - 1}")
+            before.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(before, True)
+        self._count += 1
+        return self._spark.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,8 @@
+import os
+from urllib.parse import urlparse
+
 import corpus_pipeline
-from eventide.llm.texts import documents, stored
+from eventide.llm.texts import Handover, documents, stored
 
 
 def test_stages_on_odd_documents(spark, odd_documents, no_documents):
@@ -43,3 +46,12 @@ def test_clean_documents_stay(spark, data_dir):
 def test_run_packs_what_the_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert packed.filter("sequence is not null").count() > 0
+
+
+def test_only_the_latest_result_is_kept(spark):
+    results = Handover(spark, "test")
+    rows = spark.range(5)
+    for _ in range(3):
+        before, rows = rows, results.store(rows.selectExpr("id + 1 as id"))
+    assert sorted(r.id for r in rows.collect()) == [3, 4, 5, 6, 7]
+    assert not any(os.path.exists(urlparse(file).path) for file in before.inputFiles())
