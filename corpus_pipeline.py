@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns what it keeps. All but
 the last return the columns of ``documents``; the last returns the places of the
 documents in sequences. :func:`run` writes each stage's result to the shared
-work folder and reads it back for the next.
+work folder, reads it back for the next, and then drops the one before.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import language_id, packing, repeated_lines, simhash, source_mix
-from eventide.llm.texts import documents, same_document, stored, text_key, whole_text
+from eventide.llm.texts import Handover, documents, same_document, stored, text_key, whole_text
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = documents(spark, sf_dir)
+    docs, results = documents(spark, sf_dir), Handover(spark, "corpus_pipeline")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus_pipeline")
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
