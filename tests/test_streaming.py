@@ -163,3 +163,24 @@ def test_reading_behind_the_watermark_counts_while_its_window_is_open(spark):
     run_to_end(start_stream(windowed, f"{base}/checkpoint", batch_log_writer(f"{base}/log"), output_mode="append"))
     got = {r.window_start.minute * 60 + r.window_start.second: (r.speed, r.readings) for r in spark.read.parquet(f"{base}/log").collect()}
     assert got == {60: (30.0, 3), 90: (30.0, 3)}
+
+
+def test_blocked_lanes_read_each_message_once(spark):
+    """Made-up messages of one place: lane 2 is slow between 1 and 3, lane 5 has no
+    neighbour, and -5 and -6 are each less than half of the other."""
+    from eventide.plans.lanes import default_window_millis
+
+    base = run_folder(spark, "blocked_lanes").replace("file:", "")
+    speeds = [("H1", 1, 60.0), ("H1", 2, 20.0), ("H1", 2, 20.0), ("H1", 3, 50.0), ("H1", 5, 1.0), ("H2", 1, -5.0), ("H2", 2, -6.0)]
+    rows = [(f"{highway}-{lane}", 30, f"2026-03-02 06:00:00,45.1,-93.2,{highway},N,{lane},{speed}") for highway, lane, speed in speeds]
+    for i, batch in enumerate([rows, [("end", 9000, "heartbeat")]]):
+        frame = spark.createDataFrame(batch, "message_id string, second long, value string")
+        _land(f"{base}/in", str(i), frame.select("message_id", F.timestamp_seconds("second").alias("publish_time"), "value"), 1_700_000_000 + i)
+    stream = file_stream(spark, f"{base}/in", "message_id string, publish_time timestamp, value string", max_files_per_trigger=1)
+    blocked = streams.blocked_lanes(stream, *default_window_millis())
+    query = start_stream(blocked, f"{base}/checkpoint", batch_log_writer(f"{base}/log"), output_mode="append")
+    run_to_end(query)
+    got = [(r.window_start.minute * 60 + r.window_start.second, r.sensorId[11:], r.neighbour_id[11:], r.speed) for r in read_log(spark, f"{base}/log").collect()]
+    pairs = [("H1,N,2", "H1,N,1", 20.0), ("H1,N,2", "H1,N,3", 20.0), ("H2,N,1", "H2,N,2", -5.0), ("H2,N,2", "H2,N,1", -6.0)]
+    assert sorted(got) == [(start, *pair) for start in (0, 30) for pair in pairs]
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(rows) + 1
