@@ -11,7 +11,7 @@ from eventide.operators.windows import time_window, window_bounds
 from eventide.plans import game
 from eventide.session import run_folder
 from eventide.streaming import jobs as streams
-from eventide.streaming.sinks import batch_log_writer, latest_updates, read_log, recent_updates, run_to_end, start_stream
+from eventide.streaming.sinks import batch_log_writer, latest_updates, read_log, recent_updates, run_to_end, start_stream, state_on_disk
 from eventide.streaming.sources import file_stream
 
 LATE_FILES = [[10, 20], [130], [30, 140], [40, 150], [400]]
@@ -184,3 +184,20 @@ def test_blocked_lanes_read_each_message_once(spark):
     pairs = [("H1,N,2", "H1,N,1", 20.0), ("H1,N,2", "H1,N,3", 20.0), ("H2,N,1", "H2,N,2", -5.0), ("H2,N,2", "H2,N,1", -6.0)]
     assert sorted(got) == [(start, *pair) for start in (0, 30) for pair in pairs]
     assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(rows) + 1
+
+
+def test_state_on_disk_looks_each_message_id_up_once(spark):
+    """Made-up messages of one sensor and minute, 40 of them with 10 copies."""
+    base = run_folder(spark, "lookups").replace("file:", "")
+    frame = spark.range(50).select(
+        (F.col("id") % 40).cast("string").alias("message_id"), F.timestamp_seconds(F.lit(30)).alias("publish_time"),
+        F.lit("2026-03-02 06:00:00,45.1,-93.2,H1,N,1,50").alias("value"),
+    )
+    _land(f"{base}/in", "0", frame, 1_700_000_000)
+    stream = file_stream(spark, f"{base}/in", frame.schema)
+    with state_on_disk(spark):
+        query = start_stream(streams.sensor_message_counts(stream), f"{base}/checkpoint", batch_log_writer(f"{base}/log"))
+        run_to_end(query)
+    assert [r.messages for r in read_log(spark, f"{base}/log").collect()] == [40]
+    ids = next(step for step in query.recentProgress[0]["stateOperators"] if step["operatorName"] == "dedupe")
+    assert (ids["customMetrics"]["rocksdbGetCount"], ids["customMetrics"]["rocksdbPutCount"]) == (50, 40)
