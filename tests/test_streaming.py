@@ -187,7 +187,7 @@ def test_blocked_lanes_read_each_message_once(spark):
 
 
 def test_state_on_disk_looks_each_message_id_up_once(spark):
-    """Made-up messages of one sensor and minute, 40 of them with 10 copies."""
+    """Made-up messages of one sensor and minute: 40 ids, ten of them twice."""
     base = run_folder(spark, "lookups").replace("file:", "")
     frame = spark.range(50).select(
         (F.col("id") % 40).cast("string").alias("message_id"), F.timestamp_seconds(F.lit(30)).alias("publish_time"),
